@@ -146,7 +146,7 @@ def lookup_layout(messages: DataFrame, layouts: DataFrame) -> DataFrame:
         layout_meters(layouts).select("building_id", "meters"),
         "building_id",
         "left",
-    )
+    ).select("message_id", "building_id", "meters")
 
 
 def encode_lines(readings: DataFrame) -> DataFrame:
