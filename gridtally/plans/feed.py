@@ -185,3 +185,9 @@ DEDUP_REDELIVERIES_SQL = """
 SELECT DISTINCT message_id, CAST(publish_time AT TIME ZONE 'UTC' AS TIMESTAMP) AS publish_time, value
 FROM meter_messages
 """
+
+DUPLICATE_READINGS_SQL = f"""
+SELECT building_id, "timestamp", count(*) AS copies, count(DISTINCT message_id) AS messages,
+       count(DISTINCT list_transform("values", lambda x: coalesce(CAST(x AS VARCHAR), '<null>'))) AS versions
+FROM ({CONFORM_READINGS_SQL}) c GROUP BY 1, 2 HAVING count(*) > 1
+"""

@@ -32,7 +32,7 @@ from gridtally.operators.averages import (
     window_means,
 )
 from gridtally.operators.history import HISTORY_PARTITIONS, history_rows
-from gridtally.operators.messages import conform_readings, decode_readings, reject_readings
+from gridtally.operators.messages import conform_readings, decode_with_layout, reject_readings
 
 AVERAGES_SCHEMA = T.StructType(
     [
@@ -151,7 +151,7 @@ def _trigger(writer, available_now: bool):
 
 def start_history_branch(messages: DataFrame, layouts: DataFrame, paths: ServicePaths, available_now: bool = True):
     """Start the history and rejects sinks; returns the two streaming queries."""
-    decoded = decode_readings(messages, layouts)
+    decoded = decode_with_layout(messages, layouts)
     history = (
         history_rows(conform_readings(decoded))
         .writeStream.format("parquet")
