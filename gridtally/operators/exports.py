@@ -28,7 +28,7 @@ CELL_BLANKS = " \t\r\n\u000b\u000c\u00a0"
 
 def strip_cr(c: Column) -> Column:
     """Drop one trailing carriage return."""
-    return F.regexp_replace(c, "\r$", "")
+    return F.regexp_replace(c, "\r\\z", "")
 
 
 def strip_bom(c: Column) -> Column:

@@ -177,3 +177,10 @@ GROUP BY window_start, building_id
 """
 
 READ_AVERAGE_MESSAGES_SQL = MEAN_BY_BUILDING_SQL
+
+LABEL_WINDOW_START_SQL = f"""
+SELECT window_start, building_id, mean,
+       CASE WHEN epoch_us(window_start) % 1000000 = 0 THEN strftime(window_start, '%Y-%m-%d %H:%M:%S')
+            ELSE strftime(window_start, '%Y-%m-%d %H:%M:%S.%f') END AS label
+FROM ({MEAN_BY_BUILDING_SQL}) m
+"""

@@ -18,6 +18,7 @@ from gridtally.session import work_path
 from gridtally.sources import transport
 from gridtally.sources.tables import read_layouts, read_messages, stream_messages
 from gridtally.streaming import jobs
+from gridtally.streaming.panes import PANE_SCHEMA, tumbling_panes
 from gridtally.streaming.service import (
     WindowSpec,
     averages_sink,
@@ -123,6 +124,22 @@ def processing_time_averages(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.latest_updates(spark, f"{root}/out")
 
 
+def tumbling_averages_early_late(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly tumbling averages with early panes every two readings and late panes every four."""
+    root = work_path(spark, "panes")
+    panes = tumbling_panes(avg.main_meter_values(stream_messages(spark, folder)))
+    q = (
+        panes.writeStream.format("parquet")
+        .option("path", f"{root}/out")
+        .option("checkpointLocation", f"{root}/_checkpoint")
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    return spark.read.schema(PANE_SCHEMA).parquet(f"{root}/out")
+
+
 def _counted_windows(spark: SparkSession, folder: str, size: float, slide: float, delay_seconds: float) -> DataFrame:
     """Each main-meter value in each of its windows, marked with whether it counts."""
     values = avg.main_meter_values(read_messages(spark, folder)).where(F.col("timestamp").isNotNull())
