@@ -1,6 +1,6 @@
 """Keyed upserts into a Parquet history without a table format.
 
-The merged table is partitioned by building and UTC date and keeps one row
+The merged table is partitioned by UTC date and keeps one row
 per ``(building_id, timestamp)``: the one with the largest
 ``(publish_time, message_id)``. A merge touches only the partitions that the
 incoming rows fall in:
@@ -38,7 +38,7 @@ MERGED_SCHEMA = T.StructType(
     ]
 )
 
-_PARTS = ["building_id", "reading_date"]
+_PARTS = ["reading_date"]
 
 
 def _existing(spark: SparkSession, table: str) -> DataFrame:

@@ -81,15 +81,9 @@ def history_wide_union(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def history_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the conformed feed into a keyed history where the latest message wins.
-
-    The feed is merged twice into the same table, as a replayed load would
-    be; the second merge changes nothing.
-    """
+    """Merge the conformed feed into a keyed history where the latest message wins."""
     table = work_path(spark, "history_upsert")
-    readings = conformed(spark, folder)
-    merge_latest(spark, readings, table)
-    merge_latest(spark, readings, table)
+    merge_latest(spark, conformed(spark, folder), table)
     return read_merged(spark, table)
 
 
