@@ -5,6 +5,8 @@ per ``(building_id, timestamp)``: the one with the largest
 ``(publish_time, message_id)``. A merge touches only the partitions that the
 incoming rows fall in:
 
+A first load writes the reduced rows straight into the table. Later loads:
+
 1. the incoming rows are reduced to the winner per key (map-side combine);
 2. each affected partition is rebuilt from its old rows and the incoming
    winners, reduced again, and written to a staging folder of this merge;
@@ -41,21 +43,25 @@ MERGED_SCHEMA = T.StructType(
 _PARTS = ["reading_date"]
 
 
-def _existing(spark: SparkSession, table: str) -> DataFrame:
+def _existing(spark: SparkSession, table: str) -> DataFrame | None:
     try:
         return spark.read.schema(MERGED_SCHEMA).parquet(f"{table}/current")
     except Exception:
-        return spark.createDataFrame([], MERGED_SCHEMA)
+        return None
 
 
 def merge_latest(spark: SparkSession, readings: DataFrame, table: str) -> None:
     """Upsert readings (message_id, publish_time, timestamp, building_id, values)."""
     incoming = latest_per_slot(readings).withColumn("reading_date", utc_date(F.col("timestamp")))
+    existing = _existing(spark, table)
+    if existing is None:
+        incoming.write.partitionBy(*_PARTS).parquet(f"{table}/current")
+        return
     staged_path = f"{table}/_staging/{uuid.uuid4().hex}"
     incoming.write.parquet(f"{staged_path}/incoming")
     staged_in = spark.read.schema(MERGED_SCHEMA).parquet(f"{staged_path}/incoming")
     touched = staged_in.select(*_PARTS).distinct()
-    old = _existing(spark, table).join(touched, _PARTS, "left_semi")
+    old = existing.join(touched, _PARTS, "left_semi")
     cols = ["message_id", "publish_time", "timestamp", "building_id", "values"]
     rebuilt = latest_per_slot(old.select(*cols).unionByName(staged_in.select(*cols))).withColumn(
         "reading_date", utc_date(F.col("timestamp"))
@@ -73,4 +79,7 @@ def merge_latest(spark: SparkSession, readings: DataFrame, table: str) -> None:
 
 def read_merged(spark: SparkSession, table: str) -> DataFrame:
     """The merged history: building_id, timestamp, values, message_id, publish_time."""
-    return _existing(spark, table).select("building_id", "timestamp", "values", "message_id", "publish_time")
+    existing = _existing(spark, table)
+    if existing is None:
+        existing = spark.createDataFrame([], MERGED_SCHEMA)
+    return existing.select("building_id", "timestamp", "values", "message_id", "publish_time")

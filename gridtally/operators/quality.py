@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.functions import DIGITS_PATTERN, floor_time, seconds_between, trim_field, utf8_text
+from gridtally.functions import DIGITS_PATTERN, finite, floor_time, seconds_between, trim_field, utf8_text
 
 
 def reject_summary(decoded: DataFrame) -> DataFrame:
@@ -102,3 +102,29 @@ def gen_quantiles(values: DataFrame, accuracy: int = 10_000) -> DataFrame:
         F.count(F.lit(1)).alias("readings"),
         F.percentile_approx("gen", [0.5, 0.95], accuracy).alias("_p"),
     ).select("building_id", "readings", F.get("_p", 0).alias("p50"), F.get("_p", 1).alias("p95"))
+
+
+def sub_meter_balance(latest: DataFrame) -> DataFrame:
+    """Per building and UTC hour: main-meter energy against the sum of its sub-meters.
+
+    ``latest`` holds one reading per building and time (redeliveries and
+    re-sends already collapsed). Only finite values count. ``exceeds`` flags
+    hours where the sub-meters add up to more than the main meter, which
+    points at a miswired or mislabelled meter.
+    """
+    gen = F.get(F.col("values"), 0)
+    subs = F.filter(F.slice("values", 2, F.greatest(F.size("values") - 1, F.lit(0))), lambda x: finite(x))
+    rows = latest.select(
+        "building_id",
+        floor_time(F.col("timestamp"), 3600).alias("hour"),
+        F.when(finite(gen), gen).alias("_gen"),
+        F.aggregate(subs, F.lit(0.0), lambda acc, x: acc + x).alias("_sub"),
+    )
+    hourly = rows.groupBy("building_id", "hour").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.sum("_gen").alias("gen_wh"),
+        F.sum("_sub").alias("sub_wh"),
+    )
+    return hourly.withColumn(
+        "sub_share", F.when(F.col("gen_wh") != 0, F.col("sub_wh") / F.col("gen_wh"))
+    ).withColumn("exceeds", F.coalesce(F.col("sub_wh") > F.col("gen_wh"), F.lit(False)))

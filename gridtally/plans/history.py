@@ -87,6 +87,13 @@ def history_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return read_merged(spark, table)
 
 
+def sub_meter_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly main-meter energy against the sum of sub-meters, one reading per slot."""
+    from gridtally.operators.quality import sub_meter_balance as balance
+
+    return balance(hist.latest_per_slot(conformed(spark, folder)))
+
+
 def observation_span_by_building(spark: SparkSession, folder: str) -> DataFrame:
     """First and last reading time and reading count per building."""
     return hist.observation_span(conformed(spark, folder))
@@ -164,3 +171,17 @@ SELECT building_id, make_timestamp((prev + 1) * 900000000) AS gap_start, make_ti
        slot - prev - 1 AS missing
 FROM p WHERE slot - prev > 1
 """
+
+SUB_METER_BALANCE_SQL = f"""
+WITH l AS ({HISTORY_UPSERT_SQL}),
+r AS (
+    SELECT building_id, date_trunc('hour', "timestamp") AS hour,
+           CASE WHEN isfinite("values"[1]) THEN "values"[1] END AS g,
+           coalesce(list_sum(list_filter("values"[2:], lambda x: isfinite(x))), 0.0) AS s
+    FROM l
+)
+SELECT building_id, hour, count(*) AS readings, sum(g) AS gen_wh, sum(s) AS sub_wh,
+       CASE WHEN sum(g) <> 0 THEN sum(s) / sum(g) END AS sub_share,
+       coalesce(sum(s) > sum(g), false) AS exceeds
+FROM r GROUP BY building_id, hour
+"""

@@ -48,6 +48,7 @@ CASES = [
     (history, "meter_coverage_daily"),
     (history, "missing_slots"),
     (history, "reporting_gaps"),
+    (history, "sub_meter_balance"),
     (streams, "finalized_averages"),
     (streams, "meter_service"),
     (streams, "write_averages"),
