@@ -13,10 +13,12 @@ per (building, window) key with ``applyInPandasWithState``; Arrow batches one
 key's new rows at a time, so there is no per-row Python call outside the
 group function.
 
-The stream's watermark is set with a delay equal to the allowed lateness, so
-Spark itself drops readings that are too late. "Event time passes the end" is
-then the watermark passing ``end - lateness``, which is when the on-time
-timer fires; a second timer at ``end`` drops the key's state.
+The stream's watermark is set with a delay equal to the allowed lateness.
+"Event time passes the end" is then the watermark passing ``end -
+lateness``: a timer fires the on-time pane then, or, if readings of the key
+arrive first, they trigger it before being counted as late. Once the
+watermark passes ``end`` the window is closed for good: a second timer drops
+its state and later readings are ignored.
 """
 
 from __future__ import annotations
@@ -95,6 +97,19 @@ def pane_function(size_seconds: int, lateness_seconds: int, early_count: int, la
             total, readings, pending, fired, panes = state.get
         else:
             total, readings, pending, fired, panes = 0.0, 0, 0, False, 0
+        if watermark >= end_ms:
+            # Past the allowed lateness: the readings are dropped, as the
+            # window's state is.
+            if state.exists:
+                state.remove()
+            return
+        if not fired and watermark >= end_ms - late_ms:
+            # Event time passed the end before these readings arrived: the
+            # on-time pane fires first and the new readings are late.
+            if readings > 0:
+                yield emit(key, "ON_TIME", {"total": total, "readings": readings, "panes": panes})
+                panes += 1
+            fired, pending = True, 0
         for pdf in batches:
             gen = pdf["gen"].astype("float64")
             total += float(gen.sum())
