@@ -9,6 +9,7 @@ from gridtally.functions.fields import (
     DECIMAL_PATTERN,
     DIGITS_PATTERN,
     FIELD_BLANKS,
+    bind,
     finite,
     is_decimal,
     parse_decimal,
@@ -32,6 +33,7 @@ __all__ = [
     "DECIMAL_PATTERN",
     "DIGITS_PATTERN",
     "FIELD_BLANKS",
+    "bind",
     "double_text",
     "epoch_slot",
     "finite",

@@ -67,3 +67,16 @@ def parse_message_time(c: Column) -> Column:
         F.when(c.rlike(NAIVE_UTC_PATTERN), F.concat(c, F.lit("Z")).try_cast("timestamp"))
         .when(c.rlike(ISO_OFFSET_PATTERN), c.try_cast("timestamp"))
     )
+
+
+def bind(value: Column, body) -> Column:
+    """Evaluate ``value`` once per row and pass it to ``body`` as a lambda variable.
+
+    Returns a one-element array holding ``body(value)``; feed it to
+    ``F.inline`` (for a struct) or ``F.get(..., 0)``. Catalyst copies an
+    aliased expression into every expression that uses it (and into pushed
+    filters, which get no common-subexpression elimination); a lambda
+    variable is evaluated once, so parsing a message many ways costs one
+    split instead of one per use.
+    """
+    return F.transform(F.array(value), body)

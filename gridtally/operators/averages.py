@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gridtally.functions import (
     DIGITS_PATTERN,
+    bind,
     double_text,
     finite,
     is_decimal,
@@ -34,22 +35,37 @@ def main_meter_values(messages: DataFrame) -> DataFrame:
     field 3 is a finite decimal; ``gen`` is that reading truncated toward zero.
     ``timestamp`` is the payload time, NULL when malformed. Unknown buildings
     and extra fields still give rows. Only the first three fields are split
-    off, so very long payloads cost no more than short ones.
+    off, so very long payloads cost no more than short ones. The payload is
+    split once per row (see ``bind``) and only valid rows are generated, so no
+    filter downstream re-evaluates the parse.
     """
-    fields = F.split(utf8_text(F.col("value")), ",", 4)
-    building_text = trim_field(F.get(fields, 1))
-    gen_text = trim_field(F.get(fields, 2))
-    gen_double = gen_text.try_cast("double")
-    return (
-        messages.select(
-            "message_id",
-            "publish_time",
-            parse_message_time(trim_field(F.get(fields, 0))).alias("timestamp"),
-            F.when(building_text.rlike(DIGITS_PATTERN), building_text.try_cast("long")).alias("building_id"),
-            F.when(is_decimal(gen_text) & finite(gen_double), truncate_to_long(gen_double)).alias("gen"),
-        )
-        .where(F.col("building_id").isNotNull() & F.col("gen").isNotNull())
+    raw = F.split(utf8_text(F.col("value")), ",", 4)
+    texts = bind(
+        raw,
+        lambda f: F.struct(
+            trim_field(F.get(f, 0)).alias("t"), trim_field(F.get(f, 1)).alias("b"), trim_field(F.get(f, 2)).alias("g")
+        ),
     )
+    typed = F.transform(
+        texts,
+        lambda s: F.struct(
+            parse_message_time(s["t"]).alias("timestamp"),
+            F.when(s["b"].rlike(DIGITS_PATTERN), s["b"].try_cast("long")).alias("building_id"),
+            F.when(is_decimal(s["g"]), s["g"].try_cast("double")).alias("reading"),
+        ),
+    )
+    rows = F.filter(
+        F.transform(
+            typed,
+            lambda p: F.struct(
+                p["timestamp"].alias("timestamp"),
+                p["building_id"].alias("building_id"),
+                F.when(finite(p["reading"]), truncate_to_long(p["reading"])).alias("gen"),
+            ),
+        ),
+        lambda q: q["building_id"].isNotNull() & q["gen"].isNotNull(),
+    )
+    return messages.select("message_id", "publish_time", F.inline(rows))
 
 
 def _durations(size_seconds: float, slide_seconds: float | None) -> tuple[str, str]:

@@ -36,6 +36,22 @@ def history_rows(readings: DataFrame) -> DataFrame:
     )
 
 
+# Streaming writes get no adaptive execution, so their rows are spread by
+# folder explicitly: one folder's rows go to this many tasks by a hash of their
+# time, so a busy building is never a single task and each folder gets at most
+# this many files per micro-batch.
+HISTORY_WRITE_SPREAD = 2
+
+
+def spread_by_folder(
+    rows: DataFrame, partition_by: tuple[str, ...] = HISTORY_PARTITIONS, spread: int = HISTORY_WRITE_SPREAD
+) -> DataFrame:
+    """Hash-partition history rows by their folder and a deterministic salt."""
+    salt = F.pmod(F.xxhash64("timestamp"), F.lit(spread))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *partition_by, salt)
+
+
 def write_history(
     readings: DataFrame,
     path: str,
@@ -44,10 +60,11 @@ def write_history(
 ) -> None:
     """Append readings to the history table.
 
-    The rebalance hint lets adaptive execution size the write tasks: hot
-    partitions are split over several tasks and small ones merged, so one
-    busy building never becomes one huge task. ``max_records_per_file`` caps
-    file sizes and never changes the rows.
+    The rebalance hint lets adaptive execution size the write tasks from the
+    real data: each folder's rows go to one task when small, a skewed folder
+    (a busy building) is split over several tasks, and small tasks are
+    merged. ``max_records_per_file`` caps file sizes and never changes the
+    rows.
     """
     rows = history_rows(readings).hint("rebalance", *partition_by)
     writer = rows.write.mode("append").partitionBy(*partition_by)
@@ -103,13 +120,27 @@ def unpivot_readings(decoded: DataFrame) -> DataFrame:
     )
 
 
-def wide_union(decoded: DataFrame, meter_names: list[str]) -> DataFrame:
+def meter_positions(layouts: DataFrame, meter_names: list[str]) -> DataFrame:
+    """Per building: the 1-based position of each given meter name in its layout (0 if absent).
+
+    Computed once per building on the layout table, so wide rows only index
+    arrays instead of searching names.
+    """
+    from gridtally.operators.messages import layout_meters
+
+    names = F.array(*[F.lit(n) for n in meter_names]) if meter_names else F.array().cast("array<string>")
+    return layout_meters(layouts).select(
+        "building_id", F.transform(names, lambda n: F.array_position(F.col("meters"), n).cast("int")).alias("_pos")
+    )
+
+
+def wide_union(readings: DataFrame, layouts: DataFrame, meter_names: list[str]) -> DataFrame:
     """All buildings in one table, one nullable column per distinct meter name."""
-    ok = decoded.where(F.col("reason").isNull())
-    return ok.select(
+    joined = join_dimension(readings, meter_positions(layouts, meter_names), "building_id", "inner")
+    return joined.select(
         "timestamp",
         "building_id",
-        *[F.get(F.col("values"), F.array_position(F.col("meters"), name).cast("int") - 1).alias(name) for name in meter_names],
+        *[F.get(F.col("values"), F.get(F.col("_pos"), j) - 1).alias(name) for j, name in enumerate(meter_names)],
     )
 
 

@@ -16,11 +16,12 @@ that applies, in this order:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions import (
     DIGITS_PATTERN,
+    bind,
     double_text,
     is_decimal,
     parse_message_time,
@@ -55,17 +56,54 @@ def layout_meters(layouts: DataFrame) -> DataFrame:
 
 
 def _split_fields(messages: DataFrame) -> DataFrame:
-    """Text, trimmed fields, time and building id of each message."""
-    line = utf8_text(F.col("value"))
-    with_fields = messages.withColumn("_line", line).withColumn(
-        "_fields", F.transform(F.split(F.col("_line"), ",", -1), trim_field)
+    """Message rows with trimmed fields, time and building id, parsed once.
+
+    Adds ``_fields`` (NULL when the payload is not UTF-8), ``_time`` and
+    ``_building``.
+    """
+    fields = F.transform(F.split(utf8_text(F.col("value")), ",", -1), trim_field)
+    parsed = bind(
+        fields,
+        lambda f: F.struct(
+            f.alias("_fields"),
+            parse_message_time(F.get(f, 0)).alias("_time"),
+            F.when(F.get(f, 1).rlike(DIGITS_PATTERN), F.get(f, 1).try_cast("long")).alias("_building"),
+        ),
+    )
+    return messages.select("message_id", "publish_time", "value", F.inline(parsed))
+
+
+def _reason(r) -> Column:
+    """The first failing check of a message joined to its layout, else NULL."""
+    fields, meters = r["_fields"], r["meters"]
+    bound = F.slice(fields, 3, F.greatest(F.size(meters), F.lit(0)))
+    return (
+        F.when(fields.isNull(), F.lit("bad_encoding"))
+        .when(r["_time"].isNull(), F.lit("bad_timestamp"))
+        .when(r["_building"].isNull(), F.lit("bad_building_id"))
+        .when(meters.isNull(), F.lit("unknown_building"))
+        .when(~r["layout_ok"], F.lit("bad_layout"))
+        .when(F.size(fields) - 2 > F.size(meters), F.lit("too_many_fields"))
+        .when(F.exists(bound, lambda x: (x != F.lit("")) & ~is_decimal(x)), F.lit("bad_value"))
     )
-    building_text = F.get(F.col("_fields"), 1)
-    return with_fields.withColumn(
-        "_time", parse_message_time(F.get(F.col("_fields"), 0))
-    ).withColumn(
-        "_building",
-        F.when(building_text.rlike(DIGITS_PATTERN), building_text.try_cast("long")),
+
+
+def _decoded_row(x) -> Column:
+    r, reason = x["r"], x["reason"]
+    ok = reason.isNull()
+    time_ok = ok | ~reason.isin("bad_encoding", "bad_timestamp")
+    building_ok = time_ok & (ok | (reason != F.lit("bad_building_id")))
+    fields = r["_fields"]
+    values = F.transform(r["meters"], lambda _name, i: F.get(fields, i + 2).try_cast("double"))
+    return F.struct(
+        r["message_id"].alias("message_id"),
+        r["publish_time"].alias("publish_time"),
+        r["value"].alias("value"),
+        F.when(time_ok, r["_time"]).alias("timestamp"),
+        F.when(building_ok, r["_building"]).alias("building_id"),
+        F.when(ok, r["meters"]).alias("meters"),
+        F.when(ok, values).alias("values"),
+        reason.alias("reason"),
     )
 
 
@@ -75,42 +113,18 @@ def decode_with_layout(messages: DataFrame, layouts: DataFrame) -> DataFrame:
     Columns: message_id, publish_time, value, timestamp, building_id, meters,
     values, reason. Columns after the failing check are NULL. The layout join
     broadcasts the catalog when its size allows (checked), so the feed is
-    never shuffled for it.
+    never shuffled for it. Each row is parsed and checked once; the result is
+    generated, so filters on ``reason`` never re-run the checks.
     """
-    split = _split_fields(messages)
     joined = join_dimension(
-        split.withColumn("building_id", F.col("_building")),
+        _split_fields(messages).withColumn("building_id", F.col("_building")),
         layout_meters(layouts),
         "building_id",
         "left",
     )
-    fields = F.col("_fields")
-    meters = F.col("meters")
-    bound = F.slice(fields, 3, F.greatest(F.size(meters), F.lit(0)))
-    reason = (
-        F.when(F.col("_line").isNull(), F.lit("bad_encoding"))
-        .when(F.col("_time").isNull(), F.lit("bad_timestamp"))
-        .when(F.col("_building").isNull(), F.lit("bad_building_id"))
-        .when(meters.isNull(), F.lit("unknown_building"))
-        .when(~F.col("layout_ok"), F.lit("bad_layout"))
-        .when(F.size(fields) - 2 > F.size(meters), F.lit("too_many_fields"))
-        .when(F.exists(bound, lambda x: (x != F.lit("")) & ~is_decimal(x)), F.lit("bad_value"))
-    )
-    values = F.transform(meters, lambda _name, i: F.get(fields, i + 2).try_cast("double"))
-    decoded = joined.withColumn("reason", reason)
-    ok = F.col("reason").isNull()
-    time_ok = ~F.col("reason").isin("bad_encoding", "bad_timestamp")
-    building_ok = time_ok & (F.col("reason") != F.lit("bad_building_id"))
-    return decoded.select(
-        "message_id",
-        "publish_time",
-        "value",
-        F.when(ok | time_ok, F.col("_time")).alias("timestamp"),
-        F.when(ok | building_ok, F.col("_building")).alias("building_id"),
-        F.when(ok, meters).alias("meters"),
-        F.when(ok, values).alias("values"),
-        "reason",
-    )
+    inputs = F.struct("message_id", "publish_time", "value", "_fields", "_time", "_building", "meters", "layout_ok")
+    with_reason = bind(inputs, lambda r: F.struct(r.alias("r"), _reason(r).alias("reason")))
+    return joined.select(F.inline(F.transform(with_reason, _decoded_row)))
 
 
 def decode_readings(messages: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -140,7 +154,7 @@ def lookup_layout(messages: DataFrame, layouts: DataFrame) -> DataFrame:
     Only rows with a UTF-8 payload and a digit building id are kept; the time
     field is not checked.
     """
-    split = _split_fields(messages).where(F.col("_line").isNotNull() & F.col("_building").isNotNull())
+    split = _split_fields(messages).where(F.col("_fields").isNotNull() & F.col("_building").isNotNull())
     return join_dimension(
         split.select("message_id", F.col("_building").alias("building_id")),
         layout_meters(layouts).select("building_id", "meters"),

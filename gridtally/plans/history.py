@@ -65,19 +65,23 @@ def unpivot_readings(spark: SparkSession, folder: str) -> DataFrame:
 def history_wide_union(spark: SparkSession, folder: str) -> DataFrame:
     """All buildings in one table with a column per distinct meter name.
 
-    Only the distinct meter names reach the driver; they are bounded by the
-    naming scheme (``Gen`` and ``Sub_<n>``), not by the data volume.
+    Only the distinct meter names of the buildings present reach the driver;
+    they come from the layout table and are bounded by the naming scheme
+    (``Gen`` and ``Sub_<n>``), not by the data volume.
     """
-    rows = decoded(spark, folder)
+    readings = conformed(spark, folder)
+    layouts = read_layouts(spark, folder)
+    present = readings.select("building_id").distinct()
     names = [
         r["meter"]
-        for r in rows.where(F.col("reason").isNull())
+        for r in msg.layout_meters(layouts)
+        .join(present, "building_id", "left_semi")
         .select(F.explode("meters").alias("meter"))
         .distinct()
         .collect()
     ]
     ordered = (["Gen"] if "Gen" in names else []) + sorted(n for n in names if n != "Gen")
-    return hist.wide_union(rows, ordered)
+    return hist.wide_union(readings, layouts, ordered)
 
 
 def history_upsert(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,9 +49,23 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that has fewer partitions than the session has cores.
+
+    A table stored as one large row group scans as one or two tasks; spreading
+    it lets parsing use every core. Inputs of many files already have more
+    partitions than cores and are returned unchanged, so on a cluster this
+    adds nothing.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The delivered message feed as a batch table."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(folder, "meter_messages"))
+    return spread_scan(spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(folder, "meter_messages")))
 
 
 def read_layouts(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +75,7 @@ def read_layouts(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Raw export files, one row per text line."""
-    return spark.read.schema(EXPORT_LINE_SCHEMA).parquet(table_path(folder, "meter_exports"))
+    return spread_scan(spark.read.schema(EXPORT_LINE_SCHEMA).parquet(table_path(folder, "meter_exports")))
 
 
 def stream_messages(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:

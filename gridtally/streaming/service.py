@@ -31,7 +31,7 @@ from gridtally.operators.averages import (
     main_meter_values,
     window_means,
 )
-from gridtally.operators.history import HISTORY_PARTITIONS, history_rows
+from gridtally.operators.history import HISTORY_PARTITIONS, history_rows, spread_by_folder
 from gridtally.operators.messages import conform_readings, decode_with_layout, reject_readings
 
 AVERAGES_SCHEMA = T.StructType(
@@ -149,20 +149,6 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
 
 
-# Write tasks per history folder and micro-batch: readings of one building and
-# day are spread over this many tasks by a hash of their time, so a busy
-# building never lands in a single task, and each folder gets at most this
-# many files per batch.
-HISTORY_WRITE_SPREAD = 4
-
-
-def spread_by_folder(rows: DataFrame, spread: int = HISTORY_WRITE_SPREAD) -> DataFrame:
-    """Hash-partition history rows by their folder and a deterministic salt."""
-    salt = F.pmod(F.xxhash64("timestamp"), F.lit(spread))
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *HISTORY_PARTITIONS, salt)
-
-
 def start_history_branch(messages: DataFrame, layouts: DataFrame, paths: ServicePaths, available_now: bool = True):
     """Start the history and rejects sinks; returns the two streaming queries."""
     decoded = decode_with_layout(messages, layouts)
