@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions import epoch_slot, parse_decimal, parse_iso_offset_time
-from gridtally.operators.joins import join_dimension
 
 # Header column of a building's main meter and of one of its sub-meters.
 MAIN_METER_PATTERN = r"^[0-9]+_Main Meter_Active energy$"
@@ -111,7 +110,7 @@ def scan_wide_export(lines: DataFrame) -> DataFrame:
         "path", "header_text", F.slice("header_fields", 2, F.greatest(F.size("header_fields") - 1, F.lit(0))).alias("header")
     )
     body = lines.where(F.col("line_no") > 1).withColumn("_text", strip_cr(F.col("line")))
-    joined = join_dimension(body, headers, "path", "inner")
+    joined = body.join(headers, "path", "inner")
     kept = joined.where((F.col("_text") != F.lit("")) & (strip_bom(F.col("_text")) != F.col("header_text")))
     cells = F.split(F.col("_text"), ";", -1)
     return kept.select(
@@ -145,7 +144,7 @@ def typed_export(lines: DataFrame, headers: DataFrame | None = None) -> DataFram
     if headers is None:
         headers = file_headers(lines)
     meta = headers.where("accepted").select("path", "names", "spans")
-    joined = join_dimension(_data_lines(lines), meta, "path", "inner")
+    joined = _data_lines(lines).join(meta, "path", "inner")
     values = F.transform(
         F.sequence(F.lit(1), F.size("names")),
         lambda i: parse_decimal(F.trim(F.get(F.col("_cells"), i), F.lit(CELL_BLANKS))),
@@ -187,7 +186,7 @@ def file_profile(lines: DataFrame) -> DataFrame:
     headers = file_headers(lines).select("path", "header_text")
     text = strip_cr(F.col("line"))
     cells = F.split(text, ";", -1)
-    marked = join_dimension(lines, headers, "path", "left").select(
+    marked = lines.join(headers, "path", "left").select(
         "path",
         F.col("line").endswith("\r").alias("_crlf"),
         (text == F.lit("")).alias("_empty"),

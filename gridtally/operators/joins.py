@@ -21,10 +21,17 @@ def join_dimension(
 ) -> DataFrame:
     """Join ``facts`` to a dimension table, broadcasting it only when it is small.
 
-    The dimension is counted first (a cheap scan of a small table). Under the
-    bound it is broadcast, so the fact side never shuffles and a hot key costs
-    nothing extra; over the bound Spark plans a shuffle join and adaptive
-    execution handles skew.
+    For a dimension read from storage (such as the layout catalog): it is
+    counted first, a cheap scan. Under the bound it is broadcast, so the fact
+    side never shuffles and a hot key costs nothing extra; over the bound
+    Spark plans a shuffle join and adaptive execution handles skew. Streaming
+    plans get no adaptive execution, so the explicit check is what keeps a
+    stream-static join from shuffling the stream.
+
+    Dimensions derived from the facts themselves use a plain join instead:
+    counting them would recompute their lineage, and adaptive execution turns
+    the join into a broadcast once the shuffled side's measured size is under
+    ``spark.sql.autoBroadcastJoinThreshold``.
     """
     if dim.isStreaming:
         return facts.join(dim, on, how)
