@@ -60,11 +60,26 @@ def start_reject_counter(messages: DataFrame, layouts: DataFrame, out: str, chec
     ).start()
 
 
+def dedup_stream(messages: DataFrame, horizon: str = "1 day") -> DataFrame:
+    """Drop redeliveries: the first copy of each message_id passes.
+
+    Ids are remembered for ``horizon`` of arrival time, which bounds the
+    state. The watermark is on arrival (processing) time, which never runs
+    backwards, so no message is dropped as late however far out of publish
+    order it arrives; copies that arrive within the horizon of each other
+    are merged.
+    """
+    arrived = messages.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", horizon)
+    return arrived.dropDuplicatesWithinWatermark(["message_id"]).drop("_arrived")
+
+
 def start_dedup(messages: DataFrame, out: str, checkpoint: str, horizon: str = "1 day"):
-    """Drop redeliveries: the first copy of each message_id within the horizon passes."""
-    unique = messages.withWatermark("publish_time", horizon).dropDuplicatesWithinWatermark(["message_id"])
+    """Run ``dedup_stream`` into a Parquet sink."""
     return _available_now(
-        unique.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
+        dedup_stream(messages, horizon)
+        .writeStream.format("parquet")
+        .option("path", out)
+        .option("checkpointLocation", checkpoint)
     ).start()
 
 
