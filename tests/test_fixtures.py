@@ -298,3 +298,22 @@ def test_catalog_problems(spark):
     ]
     got = sorted(tuple(r) for r in cat.catalog_problems(spark.createDataFrame(rows, LAYOUT_SCHEMA)).collect())
     assert got == [(2, "repeated_name"), (3, "bad_head"), (3, "no_gen"), (4, "bad_meter")]
+
+
+def test_publish_time_windows_count_malformed_payload_time(spark, scratch):
+    feed = f"{scratch}/feed"
+    t0 = dt.datetime(2024, 1, 1, 0, 10, tzinfo=UTC)
+    rows = [
+        ("a", t0, bytearray(b"nope,1,5.0")),
+        ("b", t0 + dt.timedelta(minutes=5), bytearray(b"2024-01-01 00:00:00.000000,1,7.9")),
+        ("c", t0 + dt.timedelta(hours=3), bytearray(b"2024-01-01 03:00:00.000000,2,1.0")),
+    ]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(feed)
+    paths = ServicePaths(f"{scratch}/service")
+    spec = WindowSpec(3600, None, "publish_time")
+    run_to_end([start_averages_branch(stream_topic(spark, feed), spec, paths)])
+    got = sorted((r["window_start"], r["building_id"], r["Gen_Avg"]) for r in read_averages(spark, paths.averages).collect())
+    assert got == [
+        (dt.datetime(2023, 12, 31, 23, 30), 1, 6),
+        (dt.datetime(2024, 1, 1, 0, 0), 1, 6),
+    ]
