@@ -216,10 +216,3 @@ def latest_per_slot(readings: DataFrame) -> DataFrame:
         F.col("_w.message_id").alias("message_id"),
         F.col("_w.publish_time").alias("publish_time"),
     )
-
-
-def attach_layout(readings: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Readings with their building's meter names."""
-    from gridtally.operators.messages import layout_meters
-
-    return join_dimension(readings, layout_meters(layouts).select("building_id", "meters"), "building_id", "left")

@@ -140,8 +140,10 @@ def tumbling_averages_early_late(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(PANE_SCHEMA).parquet(f"{root}/out")
 
 
-def _counted_windows(spark: SparkSession, folder: str, size: float, slide: float, delay_seconds: float) -> DataFrame:
-    """Each main-meter value in each of its windows, marked with whether it counts."""
+def _counted_windows(
+    spark: SparkSession, folder: str, size: float, slide: float, delay_seconds: float
+) -> tuple[DataFrame, DataFrame]:
+    """Each main-meter value in each of its windows, marked with whether it counts, and the values."""
     values = avg.main_meter_values(read_messages(spark, folder)).where(F.col("timestamp").isNotNull())
     marked = arrival_watermarks(values, delay_seconds)
     windows = marked.select(
