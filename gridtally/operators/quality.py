@@ -128,3 +128,28 @@ def sub_meter_balance(latest: DataFrame) -> DataFrame:
     return hourly.withColumn(
         "sub_share", F.when(F.col("gen_wh") != 0, F.col("sub_wh") / F.col("gen_wh"))
     ).withColumn("exceeds", F.coalesce(F.col("sub_wh") > F.col("gen_wh"), F.lit(False)))
+
+
+def daily_main_meter_energy(latest: DataFrame) -> DataFrame:
+    """Per building and UTC date: main-meter energy (Wh) and the readings behind it.
+
+    ``latest`` holds one reading per building and time, so redeliveries and
+    re-sent messages are not counted twice. Only finite main-meter values
+    count; ``slots`` is how many quarter hours they cover.
+    """
+    from gridtally.functions import epoch_slot, utc_date
+
+    gen = F.get(F.col("values"), 0)
+    usable = latest.where(finite(gen)).select(
+        "building_id",
+        utc_date(F.col("timestamp")).alias("reading_date"),
+        gen.alias("_gen"),
+        epoch_slot(F.col("timestamp"), 900).alias("_slot"),
+    )
+    return usable.groupBy("building_id", "reading_date").agg(
+        F.sum("_gen").alias("energy_wh"),
+        F.count(F.lit(1)).alias("readings"),
+        F.count_distinct("_slot").alias("slots"),
+        F.min("_gen").alias("min_wh"),
+        F.max("_gen").alias("max_wh"),
+    )

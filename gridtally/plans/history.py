@@ -98,6 +98,13 @@ def sub_meter_balance(spark: SparkSession, folder: str) -> DataFrame:
     return balance(hist.latest_per_slot(conformed(spark, folder)))
 
 
+def daily_main_meter_energy(spark: SparkSession, folder: str) -> DataFrame:
+    """Main-meter energy per building and UTC day, one reading per slot."""
+    from gridtally.operators.quality import daily_main_meter_energy as daily
+
+    return daily(hist.latest_per_slot(conformed(spark, folder)))
+
+
 def observation_span_by_building(spark: SparkSession, folder: str) -> DataFrame:
     """First and last reading time and reading count per building."""
     return hist.observation_span(conformed(spark, folder))
@@ -189,3 +196,11 @@ SELECT building_id, hour, count(*) AS readings, sum(g) AS gen_wh, sum(s) AS sub_
        coalesce(sum(s) > sum(g), false) AS exceeds
 FROM r GROUP BY building_id, hour
 """
+
+DAILY_MAIN_METER_ENERGY_SQL = f"""
+WITH l AS ({HISTORY_UPSERT_SQL})
+SELECT building_id, CAST("timestamp" AS DATE) AS reading_date, sum("values"[1]) AS energy_wh, count(*) AS readings,
+       count(DISTINCT epoch_us("timestamp") // 900000000) AS slots, min("values"[1]) AS min_wh, max("values"[1]) AS max_wh
+FROM l WHERE isfinite("values"[1])
+GROUP BY 1, 2
+"""

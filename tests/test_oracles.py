@@ -49,6 +49,7 @@ CASES = [
     (history, "missing_slots"),
     (history, "reporting_gaps"),
     (history, "sub_meter_balance"),
+    (history, "daily_main_meter_energy"),
     (streams, "finalized_averages"),
     (streams, "meter_service"),
     (streams, "write_averages"),
