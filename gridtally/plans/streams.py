@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtally.functions import parse_message_time
 from gridtally.operators import averages as avg
+from gridtally.operators.history import read_history
 from gridtally.operators.lateness import arrival_watermarks, final_watermark
-from gridtally.functions import parse_message_time
+from gridtally.plans.averages import MAIN_METER_VALUES_SQL, averages_sql
 from gridtally.session import work_path
 from gridtally.sources import transport
 from gridtally.sources.tables import read_layouts, read_messages, stream_messages
@@ -26,8 +28,6 @@ from gridtally.streaming.service import (
     read_topic_lines,
     run_meter_service,
 )
-from gridtally.operators.history import read_history
-from gridtally.plans.averages import MAIN_METER_VALUES_SQL, averages_sql
 
 
 def read_message_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,7 +169,7 @@ def event_time_watermarked_averages(spark: SparkSession, folder: str, delay_seco
         .agg(F.avg("gen").alias("mean"))
     )
     last = final_watermark(values, delay_seconds).first()["final_watermark"]
-    closed = means.where(F.col("window_end") <= F.lit(last)) if last is not None else means.limit(0)
+    closed = means.where(F.col("window_end") <= F.lit(last))
     return avg.average_rows(closed)
 
 
