@@ -317,3 +317,33 @@ def test_publish_time_windows_count_malformed_payload_time(spark, scratch):
         (dt.datetime(2023, 12, 31, 23, 30), 1, 6),
         (dt.datetime(2024, 1, 1, 0, 0), 1, 6),
     ]
+
+
+def test_catalog_drift_statuses(spark):
+    head = [("timestamp", "TIMESTAMP", "REQUIRED"), ("building_id", "INTEGER", "REQUIRED")]
+    registered = spark.createDataFrame(
+        [
+            (1, head + [("Gen", "FLOAT", "NULLABLE"), ("Sub_1", "FLOAT", "NULLABLE"), ("Sub_14", "FLOAT", "NULLABLE")]),
+            (2, head + [("Gen", "FLOAT", "NULLABLE"), ("Sub_3", "FLOAT", "NULLABLE")]),
+            (9, head + [("Gen", "FLOAT", "NULLABLE")]),
+        ],
+        LAYOUT_SCHEMA,
+    )
+    exported = export_lines(
+        spark,
+        {
+            "a.csv": EXPORT,
+            "b.csv": ["Timestamp;3_Main Meter_Active energy", "2017-11-05T01:00:00-05:00;1"],
+        },
+    )
+    drift = {r["building_id"]: r for r in cat.catalog_drift(cat.meter_catalog(ex.file_headers(exported)), registered).collect()}
+    assert set(drift) == {2, 3, 9}
+    assert drift[2]["status"] == "different" and drift[2]["export_meters"] == ["Gen", "Sub_1"]
+    assert drift[3]["status"] == "only_export" and drift[3]["registered_meters"] is None
+    assert drift[9]["status"] == "only_registry" and drift[9]["export_meters"] is None
+
+
+def test_first_observation_compares_instants(spark):
+    typed = ex.normalize_export(export_lines(spark, {"a.csv": EXPORT}))
+    first = typed.agg(F.min("timestamp")).first()[0]
+    assert first == dt.datetime(2017, 11, 5, 4, 45)
