@@ -146,7 +146,7 @@ def encode_texts(
         encoder = WordEncoder(lambda pieces: replay.encode([p.encode() for p in pieces]))
         for batch in batches:
             at = 0
-            for texts in text_slices(batch.column(ids_col).to_pylist()):
+            for texts in text_slices(batch.column(ids_col)):
                 part = batch.slice(at, len(texts))
                 at += len(texts)
                 yield part.set_column(part.num_columns - 1, ids_col, id_lists(encoder.encode(texts)))

@@ -10,9 +10,9 @@ position of a document in the whole id sequence follows from the files' totals.
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections.abc import Iterable, Iterator
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,17 @@ PARQUET_OPTIONS = {
 }
 
 
+def byte_alphabet() -> dict[int, str]:
+    """The character that stands for each byte in a byte-level vocabulary.
+
+    Printable Latin-1 characters stand for themselves, and the other bytes, in
+    order, are the characters from U+0100 on.
+    """
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(0x100 + k) for k, b in enumerate(others)}
+
+
 def write_token_files(
     docs: DataFrame,
     tokenizer_path: str,
@@ -41,7 +52,9 @@ def write_token_files(
     end_id: int = 0,
     chars_per_file: int = CHARS_PER_FILE,
 ) -> None:
-    """Encode whole texts and write them to the new folder ``path``.
+    """Encode whole texts with a byte-level BPE tokenizer file and write them to the new folder ``path``.
+
+    Strings of special tokens in a text are ordinary text.
 
     Columns: ``doc_id, file_no, file_offset, n_tokens, ids``. Null and empty
     texts become the end id alone. Rows that repeat an id stay next to each
@@ -54,21 +67,23 @@ def write_token_files(
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(tokenizer_json.value)
-        tokenizer.encode_special_tokens = True
+
+        encode_piece, alphabet = tokenizer.model.tokenize, byte_alphabet()
 
         def encode_pieces(pieces: list[str]) -> list[bytes]:
-            found = tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-            return [np.array(f.ids, dtype="<u4").tobytes() for f in found]
+            # Pieces are already split, so they go straight to the merges.
+            written = (piece.encode().decode("latin-1").translate(alphabet) for piece in pieces)
+            found = ([token.id for token in encode_piece(piece)] for piece in written)
+            return [pack(f"<{len(ids)}I", *ids) for ids in found]
 
         encoder = WordEncoder(encode_pieces)
         offset = 0
         for batch in batches:
             at = 0
-            for texts in text_slices(batch.column("text").to_pylist()):
+            for texts in text_slices(batch.column("text")):
                 encoded = [ids + end for ids in encoder.encode(texts)]
                 counts = np.array([len(ids) // 4 for ids in encoded])
                 before = offset + np.cumsum(counts) - counts

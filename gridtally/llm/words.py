@@ -9,8 +9,9 @@ words are looked up; only words not seen before are encoded, in bulk.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 import regex
 
 # The split pattern of the byte-level vocabularies.
@@ -27,7 +28,7 @@ class WordEncoder:
     to the next.
     """
 
-    def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]], remembered: int = 400_000):
+    def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]], remembered: int = 200_000):
         self.encode_pieces = encode_pieces
         self.remembered = remembered
         self.split = regex.compile(SPLIT_PATTERN)
@@ -47,7 +48,8 @@ class WordEncoder:
         unseen: set[str] = set()
         for _, words in cut:
             unseen.update(words)
-        new_words = {word: self._pieces_of(word) for word in unseen.difference(self.spaced)}
+        unseen.difference_update(self.spaced.keys())
+        new_words = {word: self._pieces_of(word) for word in unseen}
         needed = {p for pieces in new_words.values() for p in pieces}
         for pieces, _ in cut:
             needed.update(pieces)
@@ -78,12 +80,12 @@ class WordEncoder:
                 del table[word]
 
 
-def text_slices(texts: list[str | None], most_chars: int = 8_000_000):
-    """Consecutive slices of ``texts`` with null as empty, of about ``most_chars`` or one text."""
+def text_slices(column: pa.Array, most_chars: int = 4_000_000) -> Iterator[list[str]]:
+    """Consecutive slices of a text column, null as empty, of about ``most_chars`` or one text."""
     part: list[str] = []
     size = 0
-    for text in texts:
-        part.append(text or "")
+    for text in column:
+        part.append(text.as_py() or "")
         size += len(part[-1])
         if size >= most_chars:
             yield part
