@@ -49,8 +49,9 @@ def bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = No
     """Token counts of all documents, with digests of their ids and of the text decoded from them."""
     ranks = tokenizer_file(RANKS_FILE, tokenizers)
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    encoded = bpe.encode_texts(docs, ranks)
-    return bpe.decode_ids(encoded, ranks).select(
+    path = work_path(spark, "bpe")
+    bpe.encode_texts(docs, ranks).write.parquet(path)
+    return bpe.decode_ids(spark.read.parquet(path), ranks).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
