@@ -9,19 +9,19 @@ from pyspark.sql import functions as F
 FIELD_BLANKS = " \t\r\n"
 
 # A building id: digits only, leading zeros allowed.
-DIGITS_PATTERN = r"^[0-9]+$"
+DIGITS_PATTERN = r"^[0-9]+\z"
 
 # A decimal reading: optional sign, digits with an optional fraction or a bare
 # fraction, optional exponent; or NaN / Inf / Infinity in any letter case.
-DECIMAL_PATTERN = r"^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity))$|^(?i:nan)$"
+DECIMAL_PATTERN = r"^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity))\z|^(?i:nan)\z"
 
 # Wire time in UTC without an offset: YYYY-MM-DD HH:MM:SS[.ffffff].
-NAIVE_UTC_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+NAIVE_UTC_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 # ISO 8601 local time with its UTC offset, as in the vendor exports.
 ISO_OFFSET_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?"
-    r"([+-][0-9]{2}:[0-9]{2}|Z)$"
+    r"([+-][0-9]{2}:[0-9]{2}|Z)\z"
 )
 
 

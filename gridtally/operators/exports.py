@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from gridtally.functions import epoch_slot, parse_decimal, parse_iso_offset_time
 
 # Header column of a building's main meter and of one of its sub-meters.
-MAIN_METER_PATTERN = r"^[0-9]+_Main Meter_Active energy$"
-SUB_METER_PATTERN = r"^[0-9]+_Sub Meter Id[0-9]+_Active energy$"
+MAIN_METER_PATTERN = r"^[0-9]+_Main Meter_Active energy\z"
+SUB_METER_PATTERN = r"^[0-9]+_Sub Meter Id[0-9]+_Active energy\z"
 
 # Characters counted as white space around an export cell.
 CELL_BLANKS = " \t\r\n\u000b\u000c\u00a0"
@@ -111,7 +111,7 @@ def scan_wide_export(lines: DataFrame) -> DataFrame:
     )
     body = lines.where(F.col("line_no") > 1).withColumn("_text", strip_cr(F.col("line")))
     joined = body.join(headers, "path", "inner")
-    kept = joined.where((F.col("_text") != F.lit("")) & (strip_bom(F.col("_text")) != F.col("header_text")))
+    kept = joined.where((F.col("_text") != F.lit("")) & (F.col("_text") != F.col("header_text")))
     cells = F.split(F.col("_text"), ";", -1)
     return kept.select(
         "path",

@@ -4,6 +4,10 @@ Rows are ``timestamp, building_id, reading_date, values`` and folders are
 partitioned by building and UTC date, so a building or date range reads only
 its own folders. For fleets of millions of buildings pass
 ``partition_by=("reading_date",)``; the rows are the same.
+
+Batch loads and the live service write to folders of their own under the table.
+A streaming sink keeps a log of its files, and readers of its folder see only
+those, so rows that a batch job added there would be hidden.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from pyspark.sql import types as T
 
 from gridtally.functions import epoch_slot, finite, utc_date
 from gridtally.operators.joins import join_dimension
+from gridtally.sources.tables import read_or_empty
 
 HISTORY_SCHEMA = T.StructType(
     [
@@ -26,6 +31,8 @@ HISTORY_SCHEMA = T.StructType(
 
 HISTORY_PARTITIONS = ("building_id", "reading_date")
 
+LOADED, LIVE = "loaded", "live"  # folders of batch and streaming writes
+
 SLOT_SECONDS = 900
 
 
@@ -70,14 +77,13 @@ def write_history(
     writer = rows.write.mode("append").partitionBy(*partition_by)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
-    writer.parquet(path)
+    writer.parquet(f"{path}/{LOADED}")
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """The history table with its declared types."""
-    return spark.read.schema(HISTORY_SCHEMA).parquet(path).select(
-        "timestamp", "building_id", "reading_date", "values"
-    )
+    """All rows of the history table, loaded in batch or written by the live service."""
+    loaded, live = (read_or_empty(spark, HISTORY_SCHEMA, f"{path}/{part}") for part in (LOADED, LIVE))
+    return loaded.unionAll(live).select("timestamp", "building_id", "reading_date", "values")
 
 
 def history_slice(history: DataFrame, buildings=None, first_date=None, last_date=None) -> DataFrame:

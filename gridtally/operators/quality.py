@@ -108,7 +108,8 @@ def sub_meter_balance(latest: DataFrame) -> DataFrame:
     """Per building and UTC hour: main-meter energy against the sum of its sub-meters.
 
     ``latest`` holds one reading per building and time (redeliveries and
-    re-sends already collapsed). Only finite values count. ``exceeds`` flags
+    re-sends already collapsed). Only finite values count, and sub-meters only
+    where the main meter has a reading too. ``exceeds`` flags
     hours where the sub-meters add up to more than the main meter, which
     points at a miswired or mislabelled meter.
     """
@@ -118,7 +119,7 @@ def sub_meter_balance(latest: DataFrame) -> DataFrame:
         "building_id",
         floor_time(F.col("timestamp"), 3600).alias("hour"),
         F.when(finite(gen), gen).alias("_gen"),
-        F.aggregate(subs, F.lit(0.0), lambda acc, x: acc + x).alias("_sub"),
+        F.when(finite(gen), F.aggregate(subs, F.lit(0.0), lambda acc, x: acc + x)).alias("_sub"),
     )
     hourly = rows.groupBy("building_id", "hour").agg(
         F.count(F.lit(1)).alias("readings"),
@@ -133,9 +134,9 @@ def sub_meter_balance(latest: DataFrame) -> DataFrame:
 def daily_main_meter_energy(latest: DataFrame) -> DataFrame:
     """Per building and UTC date: main-meter energy (Wh) and the readings behind it.
 
-    ``latest`` holds one reading per building and time, so redeliveries and
-    re-sent messages are not counted twice. Only finite main-meter values
-    count; ``slots`` is how many quarter hours they cover.
+    A reading is the energy of a quarter hour, so each slot counts once: of
+    several readings in it, on or off the grid, the latest message with a
+    finite main-meter value. ``latest`` holds one reading per building and time.
     """
     from gridtally.functions import epoch_slot, utc_date
 
@@ -145,11 +146,13 @@ def daily_main_meter_energy(latest: DataFrame) -> DataFrame:
         utc_date(F.col("timestamp")).alias("reading_date"),
         gen.alias("_gen"),
         epoch_slot(F.col("timestamp"), 900).alias("_slot"),
+        F.struct("publish_time", "message_id").alias("_sent"),
     )
-    return usable.groupBy("building_id", "reading_date").agg(
+    slots = usable.groupBy("building_id", "reading_date", "_slot").agg(F.max_by("_gen", "_sent").alias("_gen"))
+    return slots.groupBy("building_id", "reading_date").agg(
         F.sum("_gen").alias("energy_wh"),
         F.count(F.lit(1)).alias("readings"),
-        F.count_distinct("_slot").alias("slots"),
+        F.count(F.lit(1)).alias("slots"),
         F.min("_gen").alias("min_wh"),
         F.max("_gen").alias("max_wh"),
     )

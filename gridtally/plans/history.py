@@ -188,7 +188,8 @@ WITH l AS ({HISTORY_UPSERT_SQL}),
 r AS (
     SELECT building_id, date_trunc('hour', "timestamp") AS hour,
            CASE WHEN isfinite("values"[1]) THEN "values"[1] END AS g,
-           coalesce(list_sum(list_filter("values"[2:], lambda x: isfinite(x))), 0.0) AS s
+           CASE WHEN isfinite("values"[1])
+                THEN coalesce(list_sum(list_filter("values"[2:], lambda x: isfinite(x))), 0.0) END AS s
     FROM l
 )
 SELECT building_id, hour, count(*) AS readings, sum(g) AS gen_wh, sum(s) AS sub_wh,
@@ -198,9 +199,13 @@ FROM r GROUP BY building_id, hour
 """
 
 DAILY_MAIN_METER_ENERGY_SQL = f"""
-WITH l AS ({HISTORY_UPSERT_SQL})
-SELECT building_id, CAST("timestamp" AS DATE) AS reading_date, sum("values"[1]) AS energy_wh, count(*) AS readings,
-       count(DISTINCT epoch_us("timestamp") // 900000000) AS slots, min("values"[1]) AS min_wh, max("values"[1]) AS max_wh
-FROM l WHERE isfinite("values"[1])
-GROUP BY 1, 2
+WITH s AS (
+    SELECT building_id, CAST("timestamp" AS DATE) AS reading_date,
+           arg_max("values"[1], (publish_time, message_id)) AS wh
+    FROM ({HISTORY_UPSERT_SQL}) l WHERE isfinite("values"[1])
+    GROUP BY building_id, reading_date, epoch_us("timestamp") // 900000000
+)
+SELECT building_id, reading_date, sum(wh) AS energy_wh, count(*) AS readings, count(*) AS slots,
+       min(wh) AS min_wh, max(wh) AS max_wh
+FROM s GROUP BY building_id, reading_date
 """

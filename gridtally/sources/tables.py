@@ -10,6 +10,7 @@ push filters and prune columns, so callers select only what they need.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -49,6 +50,16 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def read_or_empty(spark: SparkSession, schema: T.StructType | str, path: str) -> DataFrame:
+    """A Parquet table, without rows if nothing has been written to ``path`` yet; other errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def spread_scan(df: DataFrame) -> DataFrame:
     """Round-robin a scan that has fewer partitions than the session has cores.
 

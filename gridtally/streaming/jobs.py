@@ -16,6 +16,7 @@ from gridtally.operators.averages import average_rows, window_means
 from gridtally.operators.messages import decode_readings
 from gridtally.operators.quality import reject_counts
 from gridtally.streaming.service import WindowSpec
+from gridtally.sources.tables import read_or_empty
 
 
 def _available_now(writer):
@@ -43,9 +44,13 @@ def _epoch_sink(out: str):
     return write
 
 
-def latest_epoch(spark: SparkSession, out: str) -> DataFrame:
-    """The most recent complete result written by an epoch sink."""
-    table = spark.read.parquet(out)
+REJECT_COUNTS = "reason string, rejected bigint, epoch bigint"
+AVERAGE_UPDATES = "window_start timestamp, building_id bigint, Gen_Avg bigint, epoch bigint"
+
+
+def latest_epoch(spark: SparkSession, out: str, schema: str = REJECT_COUNTS) -> DataFrame:
+    """The most recent complete result written by an epoch sink; no rows if it never had any."""
+    table = read_or_empty(spark, schema, out)
     last = table.agg(F.max("epoch").alias("epoch"))
     return table.join(last, "epoch").drop("epoch")
 
@@ -102,9 +107,11 @@ def start_processing_time_averages(messages: DataFrame, spec: WindowSpec, out: s
     ).start()
 
 
-def latest_updates(spark: SparkSession, out: str, keys=("window_start", "building_id")) -> DataFrame:
+def latest_updates(
+    spark: SparkSession, out: str, keys=("window_start", "building_id"), schema: str = AVERAGE_UPDATES
+) -> DataFrame:
     """The last emitted row of each key of an update-mode epoch sink."""
-    table = spark.read.parquet(out)
+    table = read_or_empty(spark, schema, out)
     rest = [c for c in table.columns if c not in keys and c != "epoch"]
     latest = table.groupBy(*keys).agg(F.max(F.struct("epoch", *rest)).alias("_r"))
     return latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in rest])

@@ -6,7 +6,8 @@ on every change (update). This operator emits panes like a triggered window:
 * ``EARLY``   every ``early_count`` new readings before the window closes,
 * ``ON_TIME`` once, when event time passes the window end,
 * ``LATE``    every ``late_count`` further readings that arrive while the
-  window is still within its allowed lateness.
+  window is still within its allowed lateness, and once more for the rest when
+  the window closes.
 
 Each pane carries the accumulated mean of all readings so far. State is kept
 per (building, window) key with ``applyInPandasWithState``; Arrow batches one
@@ -91,6 +92,8 @@ def pane_function(size_seconds: int, lateness_seconds: int, early_count: int, la
                 state.update((total, readings, 0, True, panes + 1))
                 state.setTimeoutTimestamp(max(end_ms, watermark + 1))
             else:
+                if pending > 0:
+                    yield emit(key, "LATE", st)
                 state.remove()
             return
         if state.exists:
@@ -98,18 +101,24 @@ def pane_function(size_seconds: int, lateness_seconds: int, early_count: int, la
         else:
             total, readings, pending, fired, panes = 0.0, 0, 0, False, 0
         if watermark >= end_ms:
-            # Past the allowed lateness: the readings are dropped, as the
-            # window's state is.
+            # Past the allowed lateness: the new readings are dropped, and
+            # those counted since the last pane give a last one.
             if state.exists:
+                if pending > 0 or (readings > 0 and not fired):
+                    st = {"total": total, "readings": readings, "panes": panes}
+                    yield emit(key, "LATE" if fired else "ON_TIME", st)
                 state.remove()
             return
+        first_seen_late = False
         if not fired and watermark >= end_ms - late_ms:
             # Event time passed the end before these readings arrived: the
             # on-time pane fires first and the new readings are late.
             if readings > 0:
                 yield emit(key, "ON_TIME", {"total": total, "readings": readings, "panes": panes})
                 panes += 1
-            fired, pending = True, 0
+                fired, pending = True, 0
+            else:
+                first_seen_late = True
         for pdf in batches:
             gen = pdf["gen"].astype("float64")
             total += float(gen.sum())
@@ -117,7 +126,10 @@ def pane_function(size_seconds: int, lateness_seconds: int, early_count: int, la
             pending += int(gen.count())
         st = {"total": total, "readings": readings, "pending": pending, "panes": panes}
         threshold = late_count if fired else early_count
-        if readings > 0 and pending >= threshold:
+        if first_seen_late and readings > 0:
+            yield emit(key, "ON_TIME", st)
+            fired, pending, panes = True, 0, panes + 1
+        elif readings > 0 and pending >= threshold:
             yield emit(key, "LATE" if fired else "EARLY", st)
             pending, panes = 0, panes + 1
         state.update((total, readings, pending, fired, panes))

@@ -31,8 +31,9 @@ from gridtally.operators.averages import (
     main_meter_values,
     window_means,
 )
-from gridtally.operators.history import HISTORY_PARTITIONS, history_rows, spread_by_folder
+from gridtally.operators.history import HISTORY_PARTITIONS, LIVE, history_rows, spread_by_folder
 from gridtally.operators.messages import conform_readings, decode_with_layout, reject_readings
+from gridtally.sources.tables import read_or_empty
 
 AVERAGES_SCHEMA = T.StructType(
     [
@@ -156,7 +157,7 @@ def start_history_branch(messages: DataFrame, layouts: DataFrame, paths: Service
         spread_by_folder(history_rows(conform_readings(decoded)))
         .writeStream.format("parquet")
         .partitionBy(*HISTORY_PARTITIONS)
-        .option("path", paths.history)
+        .option("path", f"{paths.history}/{LIVE}")
         .option("checkpointLocation", paths.checkpoint("history"))
         .outputMode("append")
     )
@@ -192,10 +193,7 @@ def run_to_end(queries) -> None:
 
 def read_averages(spark: SparkSession, path: str) -> DataFrame:
     """The averages table (empty when no window has closed yet)."""
-    try:
-        return spark.read.schema(AVERAGES_SCHEMA).parquet(path).drop("batch_id")
-    except Exception:
-        return spark.createDataFrame([], AVERAGES_SCHEMA).drop("batch_id")
+    return read_or_empty(spark, AVERAGES_SCHEMA, path).drop("batch_id")
 
 
 def read_rejects(spark: SparkSession, path: str) -> DataFrame:
@@ -204,10 +202,7 @@ def read_rejects(spark: SparkSession, path: str) -> DataFrame:
 
 def read_topic_lines(spark: SparkSession, path: str) -> DataFrame:
     """The output topic as text lines."""
-    try:
-        topic = spark.read.schema(TOPIC_SCHEMA).parquet(path)
-    except Exception:
-        topic = spark.createDataFrame([], TOPIC_SCHEMA)
+    topic = read_or_empty(spark, TOPIC_SCHEMA, path)
     return topic.select("message_id", "publish_time", F.col("value").cast("string").alias("line"))
 
 
