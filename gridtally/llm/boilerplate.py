@@ -11,6 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+SALTS = 64
+
+
 def line_key(line: Column) -> Column:
     """128-bit digest of a line without the white space around it."""
     line = F.trim(F.regexp_replace(line, r"[\x09-\x0D]", " "))
@@ -53,7 +56,11 @@ def drop_boilerplate(
     docs = docs.drop("dropped_lines")
     site = F.coalesce(F.col(site_col).cast("string"), F.lit("\0")).alias("site")
     found = site_boilerplate(docs.select(site, F.col(text_col).alias("text")), max_ratio, min_pages)
-    rows = docs.select(site, F.struct("*").alias("row")).join(found, "site", "left")
+    # A busy site's pages are spread over tasks, each with a copy of its short list.
+    found = found.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    whole_row = [F.col(f"`{c}`") for c, kind in docs.dtypes if "map<" not in kind]
+    salt = F.pmod(F.hash(*whole_row), F.lit(SALTS)).alias("salt")
+    rows = docs.select(site, salt, F.struct("*").alias("row")).join(found, ["site", "salt"], "left")
     text = F.col("row")[text_col]
     lines = F.split(text, "\n")
     left = F.filter(lines, lambda line: ~F.array_contains("boilerplate", line_key(line)))
