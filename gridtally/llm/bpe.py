@@ -142,8 +142,7 @@ def encode_texts(
     schema = docs.select(*[F.col(f"`{c}`") for c in kept], F.array(F.lit(0)).alias(ids_col)).schema
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        replay = MergeReplay(ranks.value)
-        encoder = WordEncoder(lambda pieces: replay.encode([p.encode() for p in pieces]))
+        encoder = WordEncoder(MergeReplay(ranks.value).encode)
         for batch in batches:
             at = 0
             for texts in text_slices(batch.column(ids_col)):

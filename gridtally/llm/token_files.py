@@ -11,7 +11,8 @@ position of a document in the whole id sequence follows from the files' totals.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import accumulate
 from struct import pack
 
 import numpy as np
@@ -43,6 +44,23 @@ def byte_alphabet() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(0x100 + k) for k, b in enumerate(others)}
 
 
+def library_encoder(tokenizer_json: str) -> Callable[[list[bytes]], list[bytes]]:
+    """Encodes pattern matches with the merges of a tokenizer file."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenize, alphabet = tokenizer.model.tokenize, byte_alphabet()
+
+    def encode(pieces: list[bytes]) -> list[bytes]:
+        # All pieces change alphabet in one call; a byte becomes one character.
+        written = b"".join(pieces).decode("latin-1").translate(alphabet)
+        ends = list(accumulate(map(len, pieces)))
+        found = ([token.id for token in tokenize(written[a:b])] for a, b in zip([0, *ends], ends))
+        return [pack(f"<{len(ids)}I", *ids) for ids in found]
+
+    return encode
+
+
 def write_token_files(
     docs: DataFrame,
     tokenizer_path: str,
@@ -67,19 +85,7 @@ def write_token_files(
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(tokenizer_json.value)
-
-        encode_piece, alphabet = tokenizer.model.tokenize, byte_alphabet()
-
-        def encode_pieces(pieces: list[str]) -> list[bytes]:
-            # Pieces are already split, so they go straight to the merges.
-            written = (piece.encode().decode("latin-1").translate(alphabet) for piece in pieces)
-            found = ([token.id for token in encode_piece(piece)] for piece in written)
-            return [pack(f"<{len(ids)}I", *ids) for ids in found]
-
-        encoder = WordEncoder(encode_pieces)
+        encoder = WordEncoder(library_encoder(tokenizer_json.value))
         offset = 0
         for batch in batches:
             at = 0
