@@ -5,7 +5,7 @@
 JOB is the name of a job function in ``gridtally.plans`` (for example
 ``hourly_main_meter_averages`` or ``meter_service``); TABLES_FOLDER holds the
 ``meter_messages``, ``meter_layouts`` and ``meter_exports`` tables; the result
-is written to OUTPUT, replacing what is there.
+is written to the new folder OUTPUT; an existing one is an error.
 """
 
 from __future__ import annotations
@@ -53,14 +53,14 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m gridtally", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="job name; one of: " + ", ".join(job_names()))
     parser.add_argument("tables", help="folder holding the input tables")
-    parser.add_argument("output", help="where to write the result")
+    parser.add_argument("output", help="new folder for the result")
     parser.add_argument("--format", default="parquet", help="output format (default parquet)")
     args = parser.parse_args(argv)
     job = find_job(args.job)
     if job is None or args.job not in job_names():
         parser.error(f"unknown job {args.job!r}")
     spark = configure(SparkSession.builder.appName(f"gridtally {args.job}").getOrCreate())
-    job(spark, args.tables).write.mode("overwrite").format(args.format).save(args.output)
+    job(spark, args.tables).write.format(args.format).save(args.output)
 
 
 if __name__ == "__main__":

@@ -22,9 +22,9 @@ log = logging.getLogger(__name__)
 
 
 def prepare(spark: SparkSession, lines: DataFrame, out: str) -> dict[str, str]:
-    """Archives, rejected-file report and catalog (table and JSON) under ``out``."""
+    """Archives, rejected-file report and catalog (table and JSON) under the new folder ``out``."""
     headers = ex.file_headers(lines)
-    ex.header_errors(headers).write.mode("overwrite").parquet(f"{out}/rejected_files")
+    ex.header_errors(headers).write.parquet(f"{out}/rejected_files")
     archive.write_archives(ex.typed_export(lines, headers), f"{out}/archives")
     catalog = cat.meter_catalog(headers)
     archive.write_catalog(catalog, cat.catalog_to_layouts(catalog), f"{out}/catalog", f"{out}/catalog_json")

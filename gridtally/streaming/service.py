@@ -65,13 +65,16 @@ TOPIC_SCHEMA = T.StructType(
 
 @dataclass(frozen=True)
 class ServicePaths:
-    """Where the service keeps its outputs and checkpoints."""
+    """Where the service keeps its outputs and checkpoints: under ``root`` unless a place is named."""
 
     root: str
+    history_table: str | None = None
+    averages_table: str | None = None
+    output_topic: str | None = None
 
     @property
     def history(self) -> str:
-        return f"{self.root}/history"
+        return self.history_table or f"{self.root}/history"
 
     @property
     def rejects(self) -> str:
@@ -79,11 +82,11 @@ class ServicePaths:
 
     @property
     def averages(self) -> str:
-        return f"{self.root}/averages"
+        return self.averages_table or f"{self.root}/averages"
 
     @property
     def topic(self) -> str:
-        return f"{self.root}/averages_topic"
+        return self.output_topic or f"{self.root}/averages_topic"
 
     def checkpoint(self, branch: str) -> str:
         return f"{self.root}/_checkpoints/{branch}"
@@ -206,23 +209,37 @@ def read_topic_lines(spark: SparkSession, path: str) -> DataFrame:
     return topic.select("message_id", "publish_time", F.col("value").cast("string").alias("line"))
 
 
-def run_meter_service(
-    spark: SparkSession,
+def start_meter_service(
     messages: DataFrame,
     layouts: DataFrame,
-    root: str,
+    paths: ServicePaths,
     spec: WindowSpec = WindowSpec(),
     history: bool = True,
     averages: bool = True,
     available_now: bool = True,
-) -> ServicePaths:
-    """Run the service over a message stream; with ``available_now`` it stops when caught up."""
-    paths = ServicePaths(root)
+) -> list:
+    """Start the service over a message stream; returns its streaming queries.
+
+    With ``available_now`` they end when caught up, otherwise they run until stopped.
+    """
     queries = []
     if history:
         queries += start_history_branch(messages, layouts, paths, available_now)
     if averages:
         queries.append(start_averages_branch(messages, spec, paths, available_now))
-    if available_now:
-        run_to_end(queries)
+    return queries
+
+
+def run_meter_service(
+    spark: SparkSession,
+    messages: DataFrame,
+    layouts: DataFrame,
+    root: str,
+    spec: WindowSpec = WindowSpec(),
+    history: bool = True,
+    averages: bool = True,
+) -> ServicePaths:
+    """Run the service over a message stream until it has caught up."""
+    paths = ServicePaths(root)
+    run_to_end(start_meter_service(messages, layouts, paths, spec, history, averages))
     return paths
