@@ -25,7 +25,7 @@ def prepare(spark: SparkSession, lines: DataFrame, out: str) -> dict[str, str]:
     """Archives, rejected-file report and catalog (table and JSON) under the new folder ``out``."""
     headers = ex.file_headers(lines)
     ex.header_errors(headers).write.parquet(f"{out}/rejected_files")
-    archive.write_archives(ex.typed_export(lines, headers), f"{out}/archives")
+    archive.write_archives(ex.typed_export(lines, headers), f"{out}/archives", names=headers.where("accepted"))
     catalog = cat.meter_catalog(headers)
     archive.write_catalog(catalog, cat.catalog_to_layouts(catalog), f"{out}/catalog", f"{out}/catalog_json")
     return {
@@ -50,7 +50,9 @@ def prepare_export(spark: SparkSession, folder: str) -> DataFrame:
 def write_csv_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Write each file's typed export as a gzip comma archive and read it back."""
     out = work_path(spark, "archives")
-    archive.write_archives(ex.normalize_export(read_export_lines(spark, folder)), out)
+    lines = read_export_lines(spark, folder)
+    headers = ex.file_headers(lines)
+    archive.write_archives(ex.typed_export(lines, headers), out, names=headers.where("accepted"))
     return _archive_content(spark, out)
 
 

@@ -49,14 +49,18 @@ def test_serves_a_topic_to_named_places(spark, small_tables, scratch):
 
 
 def test_prepares_export_files(spark, scratch):
-    # Made-up exports: one good file with lines out of order, and one with a column that is no meter.
+    # Made-up exports: one good file with lines out of order, one without lines, and one with
+    # a column that is no meter.
     os.mkdir(f"{scratch}/in")
     with open(f"{scratch}/in/good.csv", "w") as f:
         f.write("Timestamp;3_Main Meter_Active energy\n2017-11-01T01:15:00+00:00;5\n2017-11-01T01:00:00+00:00;4\n")
+    with open(f"{scratch}/in/empty.csv", "w") as f:
+        f.write("Timestamp;4_Main Meter_Active energy\n")
     with open(f"{scratch}/in/bad.csv", "w") as f:
         f.write("Timestamp;3_Water_Volume\n2017-11-01T01:00:00+00:00;4\n")
     prepare.main([f"{scratch}/in", f"{scratch}/out", "--base", f"file:{scratch}/in"])
     lines = [r.value for r in spark.read.text(f"{scratch}/out/archives/archive=good.csv").collect()]
     assert lines[0] == "timestamp,3_Gen" and [line.split(",")[0][11:16] for line in lines[1:]] == ["01:00", "01:15"]
+    assert [r.value for r in spark.read.text(f"{scratch}/out/archives/archive=empty.csv").collect()] == ["timestamp,4_Gen"]
     assert {r.path for r in spark.read.parquet(f"{scratch}/out/rejected_files").collect()} == {"bad.csv"}
-    assert [r.building_id for r in spark.read.parquet(f"{scratch}/out/catalog").collect()] == [3]
+    assert [r.building_id for r in spark.read.parquet(f"{scratch}/out/catalog").orderBy("building_id").collect()] == [3, 4]
