@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,7 +47,9 @@ _PARTS = ["reading_date"]
 def _existing(spark: SparkSession, table: str) -> DataFrame | None:
     try:
         return spark.read.schema(MERGED_SCHEMA).parquet(f"{table}/current")
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions import parse_message_time, trim_field
@@ -14,6 +14,7 @@ from gridtally.operators import history as hist
 from gridtally.operators import messages as msg
 from gridtally.operators.joins import join_dimension
 from gridtally.plans.exports import METER_CATALOG_SQL, NORMALIZE_EXPORT_SQL, TYPED_EXPORT_SQL
+from gridtally.plans.feed import CONFORM_READINGS_SQL, REJECT_READINGS_SQL, reject_readings
 from gridtally.session import work_path
 from gridtally.sources import archive, transport
 from gridtally.sources.tables import read_export_lines, read_layouts
@@ -36,6 +37,31 @@ def prepare(spark: SparkSession, lines: DataFrame, out: str) -> dict[str, str]:
     }
 
 
+def import_files(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
+    """Prepare export files under the new folder ``out`` and report what became of each.
+
+    One row per file: path, accepted, bad_columns (header columns that name no
+    meter), buildings in its header, and archived_rows, counted in the written
+    archives. The last two are 0 for rejected files.
+    """
+    places = prepare(spark, lines, out)
+    written = archive.read_archive_text(spark, places["archives"])
+    archived = written.groupBy(F.col("archive").alias("path")).agg(
+        F.count_if(~F.col("value").startswith("timestamp,") & (F.col("value") != "timestamp")).alias("archived_rows")
+    )
+    return (
+        ex.file_headers(lines)
+        .join(archived, "path", "left")
+        .select(
+            "path",
+            "accepted",
+            F.transform("error_columns", lambda e: e["header"]).alias("bad_columns"),
+            F.when(F.col("accepted"), F.size(F.array_distinct("building_ids"))).otherwise(0).cast("long").alias("buildings"),
+            F.coalesce("archived_rows", F.lit(0)).cast("long").alias("archived_rows"),
+        )
+    )
+
+
 def _archive_content(spark: SparkSession, folder: str) -> DataFrame:
     rows = archive.read_archive_rows(archive.read_archive_text(spark, folder))
     return rows.select(F.col("archive").alias("path"), "timestamp", "values")
@@ -123,13 +149,10 @@ def backfill_from_exports(spark: SparkSession, lines: DataFrame, layouts: DataFr
         F.transform("values", lambda z: z["values"]).alias("values"),
         F.transform("values", lambda z: F.regexp_replace(z["names"], r"^[0-9]+_", "")).alias("export_meters"),
     )
-    bound = conform_export_to_layouts(split, layouts)
-    bound.persist()
-    try:
-        skipped = bound.where(~F.col("usable")).count()
-        hist.write_history(bound.where("usable"), history_path)
-    finally:
-        bound.unpersist()
+    counts = Observation()
+    bound = conform_export_to_layouts(split, layouts).observe(counts, F.count_if(~F.col("usable")).alias("skipped"))
+    hist.write_history(bound.where("usable"), history_path)
+    skipped = counts.get.get("skipped", 0)
     log.info("backfill skipped %d rows without a usable layout", skipped)
     return skipped
 
@@ -141,6 +164,39 @@ def backfill_history_from_export(spark: SparkSession, folder: str) -> DataFrame:
     return hist.read_history(spark, path).select("timestamp", "building_id", "values")
 
 
+def corrected_layouts(catalog: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Layouts by the export headers, and the registered ones of buildings without exports."""
+    exported = cat.catalog_to_layouts(catalog)
+    return exported.unionByName(layouts.select("building_id", "fields").join(exported, "building_id", "left_anti"))
+
+
+def replay(spark: SparkSession, rejects: DataFrame, layouts: DataFrame, history_path: str, out: str) -> DataFrame:
+    """Decode quarantined messages again and append those that are now valid to the history table.
+
+    ``rejects`` has message_id, publish_time and value. The new folder ``out`` gets
+    every message as decoded now; ``read_quarantine`` returns those still
+    rejected, which are the input of the next replay. Returns the recovered readings.
+    """
+    msg.decode_with_layout(rejects.select("message_id", "publish_time", "value"), layouts).write.parquet(f"{out}/decoded")
+    recovered = msg.conform_readings(spark.read.parquet(f"{out}/decoded"))
+    hist.write_history(recovered, history_path)
+    return recovered
+
+
+def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    """Messages that a replay left rejected, with their present reason."""
+    return msg.reject_readings(spark.read.parquet(f"{out}/decoded"))
+
+
+def replay_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected messages that decode once the layouts follow the export headers."""
+    root = work_path(spark, "replay")
+    catalog = cat.meter_catalog(ex.file_headers(read_export_lines(spark, folder)))
+    corrected_layouts(catalog, read_layouts(spark, folder)).write.parquet(f"{root}/layouts")
+    layouts = spark.read.parquet(f"{root}/layouts")
+    return replay(spark, reject_readings(spark, folder), layouts, f"{root}/history", f"{root}/quarantine")
+
+
 # DuckDB statements of the archive and backfill results over meter_exports and meter_layouts.
 
 WRITE_CSV_ARCHIVE_SQL = f"""
@@ -168,3 +224,22 @@ SELECT s."timestamp", s.building_id,
 FROM s JOIN l USING (building_id)
 WHERE len(list_distinct(l.meters)) = len(l.meters)
 """
+
+# The corrected layouts and the quarantine stand in for the tables of the same names.
+REPLAY_REJECTS_SQL = f"""
+WITH catalog AS ({METER_CATALOG_SQL}),
+corrected AS MATERIALIZED (
+    SELECT building_id,
+           [{{'name': 'timestamp', 'type': 'TIMESTAMP', 'mode': 'REQUIRED'}},
+            {{'name': 'building_id', 'type': 'INTEGER', 'mode': 'REQUIRED'}}]
+           || list({{'name': meter, 'type': 'FLOAT', 'mode': 'NULLABLE'}} ORDER BY position) AS fields
+    FROM catalog GROUP BY building_id
+    UNION ALL
+    SELECT building_id, fields FROM meter_layouts WHERE building_id NOT IN (SELECT building_id FROM catalog)
+),
+quarantine AS MATERIALIZED ({REJECT_READINGS_SQL})
+SELECT * FROM (
+    WITH meter_layouts AS (SELECT * FROM corrected), meter_messages AS (SELECT * FROM quarantine)
+    {CONFORM_READINGS_SQL}
+) r
+"""

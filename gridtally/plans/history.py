@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtally.operators import forecast
 from gridtally.operators import history as hist
 from gridtally.operators import messages as msg
 from gridtally.operators.merge import merge_latest, read_merged
@@ -105,6 +106,11 @@ def daily_main_meter_energy(spark: SparkSession, folder: str) -> DataFrame:
     return daily(hist.latest_per_slot(conformed(spark, folder)))
 
 
+def forecast_main_meter(spark: SparkSession, folder: str, start: str = "2017-12-03 00:00:00") -> DataFrame:
+    """Forecast of the main meter for every quarter hour of the day from ``start`` (UTC)."""
+    return forecast.forecast_main_meter(hist.latest_per_slot(conformed(spark, folder)), start)
+
+
 def observation_span_by_building(spark: SparkSession, folder: str) -> DataFrame:
     """First and last reading time and reading count per building."""
     return hist.observation_span(conformed(spark, folder))

@@ -15,18 +15,22 @@ from gridtally.functions import parse_message_time
 from gridtally.operators import averages as avg
 from gridtally.operators.history import read_history
 from gridtally.operators.lateness import arrival_watermarks, final_watermark
-from gridtally.plans.averages import MAIN_METER_VALUES_SQL, averages_sql
+from gridtally.plans.averages import MAIN_METER_VALUES_SQL, averages_sql, window_sql
+from gridtally.plans.exports import EXPORT_WINDOW_AVERAGES_SQL, export_window_averages
 from gridtally.session import work_path
 from gridtally.sources import transport
 from gridtally.sources.tables import read_layouts, read_messages, stream_messages
-from gridtally.streaming import jobs
+from gridtally.streaming import jobs, monitor
 from gridtally.streaming.panes import PANE_SCHEMA, tumbling_panes
 from gridtally.streaming.service import (
+    ServicePaths,
     WindowSpec,
     averages_sink,
     read_averages,
     read_topic_lines,
     run_meter_service,
+    run_to_end,
+    start_meter_service,
 )
 
 
@@ -87,6 +91,44 @@ def meter_service(spark: SparkSession, folder: str) -> DataFrame:
     return read_averages(spark, paths.averages)
 
 
+def run_live_service(spark: SparkSession, folder: str, size_seconds: float = 300) -> DataFrame:
+    """What a subscriber of the output topic has received when the live service has used up the feed.
+
+    The history table, the averages table and the topic each have a place of their own.
+    """
+    places = ServicePaths(
+        work_path(spark, "live_service"),
+        history_table=work_path(spark, "live_history"),
+        averages_table=work_path(spark, "live_averages"),
+        output_topic=work_path(spark, "live_topic"),
+    )
+    messages = stream_messages(spark, folder)
+    run_to_end(start_meter_service(messages, read_layouts(spark, folder), places, WindowSpec(size_seconds)))
+    return avg.parse_average_lines(read_topic_lines(spark, places.topic))
+
+
+def live_against_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each live hourly average beside the building's exported averages at that time of day.
+
+    The profiles of the exports are stored first, so a micro-batch only looks them up.
+    """
+    root = work_path(spark, "live_against_history")
+    monitor.daily_profiles(export_window_averages(spark, folder)).write.parquet(f"{root}/profiles")
+    live = monitor.live_against_profiles(
+        stream_messages(spark, folder), spark.read.parquet(f"{root}/profiles"), WindowSpec(3600)
+    )
+    q = (
+        live.writeStream.format("parquet")
+        .option("path", f"{root}/out")
+        .option("checkpointLocation", f"{root}/_checkpoint")
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    return spark.read.schema(monitor.MONITOR_SCHEMA).parquet(f"{root}/out")
+
+
 def history_load_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The history branch alone; returns the history table read back."""
     paths = _service(spark, folder, WindowSpec(), True, False, "history_stream")
@@ -255,3 +297,23 @@ FROM ({closed_averages_sql(3600, 1800)}) c GROUP BY building_id
 """
 
 WRITE_AVERAGES_SQL = averages_sql(3600, 1800)
+
+RUN_LIVE_SERVICE_SQL = f"""
+WITH x AS (SELECT max("timestamp") AS top FROM ({MAIN_METER_VALUES_SQL}) v)
+SELECT window_start, building_id, avg(gen) AS mean FROM ({window_sql(300, 150)}) w, x
+WHERE window_start + INTERVAL 300 SECOND <= top
+GROUP BY window_start, building_id
+"""
+
+LIVE_AGAINST_HISTORY_SQL = f"""
+WITH live AS ({closed_averages_sql(3600, 1800)}),
+past AS ({EXPORT_WINDOW_AVERAGES_SQL}),
+j AS (
+    SELECT l.window_start, l.building_id, l.Gen_Avg, count(p.Gen_Avg) AS days, median(p.Gen_Avg) AS typical
+    FROM live l LEFT JOIN past p
+      ON p.building_id = l.building_id AND CAST(p.window_start AS TIME) = CAST(l.window_start AS TIME)
+     AND p.window_start + INTERVAL 3600 SECOND <= l.window_start
+    GROUP BY ALL
+)
+SELECT *, CASE WHEN typical <> 0 THEN Gen_Avg / typical END AS ratio FROM j
+"""

@@ -4,8 +4,9 @@
 
 FILES is a folder or glob of semicolon exports. The new folder OUTPUT gets a
 sorted gzip archive per accepted file (``archives``), the rejected files with
-their reasons (``rejected_files``), and the meter catalog as a table and as
-JSON layouts (``catalog``, ``catalog_json``).
+their reasons (``rejected_files``), the meter catalog as a table and as
+JSON layouts (``catalog``, ``catalog_json``), and what became of each file
+(``report``).
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from gridtally.plans.archives import prepare
+from gridtally.plans.archives import import_files
 from gridtally.session import configure
 from gridtally.sources.exports import read_export_files
 
@@ -26,7 +27,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--base", help="leading part of the file paths to leave out of archive names")
     args = parser.parse_args(argv)
     spark = configure(SparkSession.builder.appName("gridtally prepare").getOrCreate())
-    prepare(spark, read_export_files(spark, args.files, args.base), args.output)
+    report = import_files(spark, read_export_files(spark, args.files, args.base), args.output)
+    report.write.parquet(f"{args.output}/report")
 
 
 if __name__ == "__main__":
