@@ -42,7 +42,7 @@ def forecast_main_meter(readings: DataFrame, start: str) -> DataFrame:
         slots.groupBy("building_id")
         .agg(F.median("gen").alias("overall"))
         .select("building_id", "overall", ahead.alias("ahead"))
-        .withColumn("slot_start", F.timestamp_micros(F.unix_micros(first) + F.col("ahead") * F.lit(SLOT_SECONDS * 1_000_000)))
+        .withColumn("slot_start", F.timestamp_micros(F.unix_micros(first) + F.col("ahead").cast("long") * F.lit(SLOT_SECONDS * 1_000_000)))
         .withColumn("time_of_day", F.pmod(epoch_slot(F.col("slot_start"), SLOT_SECONDS), F.lit(SLOTS_PER_DAY)))
     )
     return wanted.join(usual, ["building_id", "time_of_day"], "left").select(

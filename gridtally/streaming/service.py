@@ -33,6 +33,7 @@ from gridtally.operators.averages import (
 )
 from gridtally.operators.history import HISTORY_PARTITIONS, LIVE, history_rows, spread_by_folder
 from gridtally.operators.messages import conform_readings, decode_with_layout, reject_readings
+from gridtally.sources import transport
 from gridtally.sources.tables import read_or_empty
 
 AVERAGES_SCHEMA = T.StructType(
@@ -71,6 +72,7 @@ class ServicePaths:
     history_table: str | None = None
     averages_table: str | None = None
     output_topic: str | None = None
+    broker: str | None = None  # Kafka servers that hold the output topic
 
     @property
     def history(self) -> str:
@@ -125,8 +127,12 @@ def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def averages_sink(averages_path: str, topic_path: str):
-    """``foreachBatch`` function writing the averages table and the topic."""
+def averages_sink(averages_path: str, topic: str, broker: str | None = None):
+    """``foreachBatch`` function writing the averages table and the topic.
+
+    Without a ``broker`` the topic is a folder. A broker may get the lines of a
+    micro-batch again if the service failed while it sent them.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -142,7 +148,10 @@ def averages_sink(averages_path: str, topic_path: str):
                 F.current_timestamp().alias("publish_time"),
                 F.encode(F.col("line"), "UTF-8").alias("value"),
             )
-            _write_batch_partition(lines, topic_path, batch_id)
+            if broker:
+                transport.publish(lines, topic, fmt="kafka", **{"kafka.bootstrap.servers": broker})
+            else:
+                _write_batch_partition(lines, topic, batch_id)
         finally:
             batch.unpersist()
 
@@ -179,7 +188,7 @@ def start_averages_branch(messages: DataFrame, spec: WindowSpec, paths: ServiceP
     means = closed_window_means(messages, spec)
     writer = (
         means.writeStream.outputMode("append")
-        .foreachBatch(averages_sink(paths.averages, paths.topic))
+        .foreachBatch(averages_sink(paths.averages, paths.topic, paths.broker))
         .option("checkpointLocation", paths.checkpoint("averages"))
     )
     return _trigger(writer, available_now).start()

@@ -63,4 +63,10 @@ def test_prepares_export_files(spark, scratch):
     assert lines[0] == "timestamp,3_Gen" and [line.split(",")[0][11:16] for line in lines[1:]] == ["01:00", "01:15"]
     assert [r.value for r in spark.read.text(f"{scratch}/out/archives/archive=empty.csv").collect()] == ["timestamp,4_Gen"]
     assert {r.path for r in spark.read.parquet(f"{scratch}/out/rejected_files").collect()} == {"bad.csv"}
+    report = {r.path: tuple(r)[1:] for r in spark.read.parquet(f"{scratch}/out/report").collect()}
+    assert report == {
+        "good.csv": (True, [], 1, 2),
+        "empty.csv": (True, [], 1, 0),
+        "bad.csv": (False, ["3_Water_Volume"], 0, 0),
+    }
     assert [r.building_id for r in spark.read.parquet(f"{scratch}/out/catalog").orderBy("building_id").collect()] == [3, 4]

@@ -60,6 +60,9 @@ CASES = [
     (archives, "prepare_export"),
     (archives, "catalog_roundtrip"),
     (archives, "backfill_history_from_export"),
+    (archives, "replay_rejects"),
+    (streams, "run_live_service"),
+    (streams, "live_against_history"),
 ]
 
 
