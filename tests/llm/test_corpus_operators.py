@@ -180,6 +180,40 @@ def test_passages_in_the_middle_of_lines(spark, docs, empty):
     assert passages.remove_passages(empty).count() == 0 and passages.remove_passages(docs).count() > 0
 
 
+def slow_rest(texts: list[str], min_words: int) -> list[str]:
+    """The words that stay, by comparing every window with all earlier ones."""
+    seen: dict[tuple[str, ...], tuple[int, int]] = {}
+    rest = []
+    for k, text in enumerate(texts):
+        words = text.split()
+        gone = set()
+        for at in range(len(words) - min_words + 1):
+            doc, first = seen.setdefault(tuple(words[at : at + min_words]), (k, at))
+            if (doc, first) != (k, at):
+                gone.update(range(max(at, first + min_words) if doc == k else at, at + min_words))
+        rest.append(" ".join(w for i, w in enumerate(words) if i not in gone))
+    return rest
+
+
+def test_passages_that_start_and_end_inside_sentences(spark):
+    rnd = random.Random(8)
+    texts = [prose(rnd, 300) for _ in range(20)]
+    for size in (24, 25, 26, 30, 60, 81) * 6:
+        source, target = rnd.choice(texts).split(), rnd.randrange(len(texts))
+        start, at = rnd.randrange(len(source) - size), rnd.randrange(300)
+        words = texts[target].split()
+        texts[target] = " ".join(words[:at] + source[start : start + size] + words[at:])
+    texts += ["red " * 90, "red green blue " * 40, texts[3]]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for batch in ("10000", "3"):
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+        found = {r["doc_id"]: r for r in passages.remove_passages(rows).collect()}
+        for k, rest in enumerate(slow_rest(texts, 25)):
+            assert " ".join((found[k]["text"] if k in found else texts[k]).split()) == rest
+            assert k not in found or sum(p["words"] for p in found[k]["removed"]) == len(texts[k].split()) - len(rest.split())
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 def test_boilerplate_is_relative_to_the_site(spark, empty):
     rows = [(k, "a", f"menu\nown {k}\nmenu") for k in range(8)] + [(k, "b", f"own {k}") for k in range(8, 40)]
     rows += [(40, "b", "menu\n\nlast"), (41, None, None), (42, "a", "")]
