@@ -214,6 +214,15 @@ def test_passages_that_start_and_end_inside_sentences(spark):
     spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
+def test_passages_of_repeated_rows(spark):
+    rnd = random.Random(9)
+    first, second, other = (prose(rnd, n) for n in (50, 50, 60))
+    shared = " ".join(f"{prose(rnd, 10)}." for _ in range(4))
+    rows = [(1, f"{first}. {shared}")] * 2 + [(2, f"{shared} {second}")] * 2 + [(2, other)]
+    found = passages.remove_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r["text"] for r in found if r["removed"]] == [second] * 2
+
+
 def test_boilerplate_is_relative_to_the_site(spark, empty):
     rows = [(k, "a", f"menu\nown {k}\nmenu") for k in range(8)] + [(k, "b", f"own {k}") for k in range(8, 40)]
     rows += [(40, "b", "menu\n\nlast"), (41, None, None), (42, "a", "")]
