@@ -67,7 +67,7 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents with a passage that an earlier document has, without that passage."""
+    """All documents, without the passages that an earlier document has."""
     return passages.remove_passages(read_table(spark, folder, "documents").select("doc_id", "text"))
 
 

@@ -195,19 +195,19 @@ def without_spans(text: str, spans: list[dict]) -> tuple[str, list[dict]]:
 def remove_passages(
     docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The documents that lose text, with the rest of ``text_col`` and the ``removed`` passages.
+    """Every row of ``docs``, with the rest of ``text_col`` and the ``removed`` passages.
 
     ``removed`` lists ``start, end, words, first_id`` in text order, with
     character offsets in the original text; ``first_id`` is the smallest id of
-    a document that had some of the passage first. Documents that keep their
-    whole text are not returned. Other columns are kept, and an existing
-    ``removed`` is replaced. An empty table gives an empty result.
+    a document that had some of the passage first. The list is empty where the
+    whole text stays. Other columns are kept, and an existing ``removed`` is
+    replaced. An empty table gives an empty result.
     """
     docs = docs.drop("removed").withColumn(text_col, F.col(text_col).cast("string"))
     spans = repeated_passages(docs, min_words, id_col, text_col)
     removed = spans.groupBy("id", "version").agg(F.collect_list(F.struct("start", "end", "first_id")).alias("removed"))
     rows = docs.select(F.col(id_col).alias("id"), F.hash(text_col).alias("version"), F.struct("*").alias("row"))
-    joined = rows.join(removed, ["id", "version"])
+    joined = rows.join(removed, ["id", "version"], "left")
     place = docs.columns.index(text_col)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -172,12 +172,14 @@ def test_passages_in_the_middle_of_lines(spark, docs, empty):
     shared = "Stone by stone the river moved. " * 3 + "Iron and gold lay under the paper house all winter long. " * 3
     rows = [(1, "Red lamp. " + shared + "Blue wind."), (2, f"Green tree here. {shared}Salt.\nSalt."), (3, "Salt. Blue wind."), (4, None)]
     found = passages.remove_passages(spark.createDataFrame(rows, "doc_id long, text string"), min_words=25).collect()
-    assert {r["doc_id"] for r in found} >= {2} and {r["doc_id"] for r in found} <= {1, 2}
+    assert {r["doc_id"]: r["text"] for r in found if not r["removed"]} == {k: t for k, t in rows if k != 2} and len(found) == 4
     second = next(r for r in found if r["doc_id"] == 2)
     assert "river" not in second["text"] and second["text"].startswith("Green tree here.")
     start, end = second["removed"][0]["start"], second["removed"][0]["end"]
     assert "Stone by stone" in rows[1][1][start:end]
-    assert passages.remove_passages(empty).count() == 0 and passages.remove_passages(docs).count() > 0
+    assert passages.remove_passages(empty).count() == 0
+    assert passages.remove_passages(docs).where("size(removed) > 0").count() > 0
+    assert passages.remove_passages(docs).count() == docs.count()
 
 
 def slow_rest(texts: list[str], min_words: int) -> list[str]:
