@@ -148,9 +148,9 @@ def near_duplicates(
     ``component_id`` is the smallest id among all texts that can be reached by
     links, the row's own included. Texts without words have fingerprint 0 and
     are linked like any other. Repeated rows share a component, a row without
-    an id gets the component of its fingerprint, and an empty table gives an
-    empty result. Other columns are kept; columns of ``docs`` with the added
-    names are replaced.
+    an id gets the component of its fingerprint (null if no text in it has an
+    id), and an empty table gives an empty result. Other columns are kept;
+    columns of ``docs`` with the added names are replaced.
     """
     from gridtally.session import work_path
 
@@ -160,13 +160,9 @@ def near_duplicates(
     rows = spark.read.parquet(path)
     first = rows.groupBy("simhash").agg(F.min(id_col).alias("first_id"))
     links = simhash_links(first.select("simhash"), max_bits)
-    ends = first.select(F.col("simhash"), "first_id").where("first_id is not null")
-    named = (
-        links.join(ends.select(F.col("simhash").alias("a"), F.col("first_id").alias("id_a")), "a")
-        .join(ends.select(F.col("simhash").alias("b"), F.col("first_id").alias("id_b")), "b")
-        .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+    # Fingerprints are never null, so texts without an id link others too.
+    groups = first.join(components(links).withColumnRenamed("node", "simhash"), "simhash", "left").select(
+        "simhash", "first_id", F.coalesce("component", "simhash").alias("component")
     )
-    groups = first.join(components(named).withColumnRenamed("node", "first_id"), "first_id", "left").select(
-        "simhash", F.coalesce("component", "first_id").alias("component_id")
-    )
-    return rows.join(groups, "simhash")
+    smallest = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    return rows.join(groups.join(smallest, "component").select("simhash", "component_id"), "simhash")

@@ -153,6 +153,16 @@ def test_near_duplicates_against_all_pairs(docs, empty, texts):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_linked_by_a_text_without_id(spark, monkeypatch):
+    def prints(docs, words, text_col):
+        return docs.withColumn("simhash", docs[text_col].cast("bigint")).drop(text_col)
+
+    monkeypatch.setattr(simhash, "with_fingerprints", prints)
+    rows = [(5, "0"), (None, "15"), (3, "255"), (None, str(2**40 - 2**20))]
+    found = simhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["simhash"]: r["component_id"] for r in found} == {0: 3, 15: 3, 255: 3, 2**40 - 2**20: None}
+
+
 def test_bucket_links_keep_chains_and_dense_groups_together():
     rnd = random.Random(4)
     prints = [0]
