@@ -69,7 +69,7 @@ def item_pieces(item: str, edits: int) -> list[tuple[str, int]]:
 class BenchmarkSearch:
     """Finds normalised items in normalised texts."""
 
-    def __init__(self, items: list[tuple[int, str]], edit_rate: float):
+    def __init__(self, items: list[tuple[int | None, str]], edit_rate: float):
         import ahocorasick
 
         self.items = items
@@ -83,7 +83,7 @@ class BenchmarkSearch:
             self.automaton.add_word(piece, (len(piece), places))
         self.automaton.make_automaton()
 
-    def find(self, text: str) -> list[tuple[int, int, int]]:
+    def find(self, text: str) -> list[tuple[int | None, int, int]]:
         """Item id, edits and end of the best match of each item that ``text`` has within its budget."""
         windows: dict[int, list[list[int]]] = defaultdict(list)
         for last, (size, places) in self.automaton.iter(text):
@@ -119,9 +119,10 @@ def contaminated(
     Texts are compared in lower case, without punctuation and with single
     spaces; ``end`` is where the best match ends in that form. ``benchmark`` has ``item_id`` and
     ``text``. Items shorter than ``min_chars`` or without a text are too
-    unspecific and are left out; a repeated item is searched once. Null texts
-    contain nothing, repeated rows of ``docs`` give repeated pairs, and an
-    empty table on either side gives an empty result.
+    unspecific and are left out; a repeated item is searched once, and an item
+    without an id is found with a null ``item_id``. Null texts contain nothing,
+    repeated rows of ``docs`` give repeated pairs, and an empty table on either
+    side gives an empty result.
 
     The benchmark is sent to the tasks in parts of about ``CHARS_PER_PASS``
     characters, with one pass over ``docs`` for each part, so its size is not
@@ -138,7 +139,7 @@ def contaminated(
     def one_pass(part: int) -> DataFrame:
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
         texts = {(r["item_id"], normalised(r["text"])) for r in rows}
-        searched = spark.sparkContext.broadcast(sorted(x for x in texts if len(x[1]) >= min_chars and x[0] is not None))
+        searched = spark.sparkContext.broadcast(sorted((x for x in texts if len(x[1]) >= min_chars), key=lambda x: x[1]))
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             search = BenchmarkSearch(searched.value, edit_rate) if searched.value else None

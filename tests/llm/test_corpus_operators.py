@@ -269,6 +269,9 @@ def test_edit_distance_and_contamination(spark, docs, empty):
     assert sorted(r["doc_id"] for r in decontaminate.clean_documents(corpus, benchmark).collect()) == [2, 3, 4]
     assert decontaminate.contaminated(corpus, benchmark.limit(0)).count() == decontaminate.contaminated(empty, benchmark).count() == 0
     assert decontaminate.contaminated(docs, benchmark).count() == 0
+    unnamed = spark.createDataFrame([(None, item), (9, item)], "item_id long, text string")
+    assert {(r["doc_id"], r["item_id"]) for r in decontaminate.contaminated(corpus, unnamed).collect()} == {(0, None), (0, 9), (1, None), (1, 9)}
+    assert sorted(r["doc_id"] for r in decontaminate.clean_documents(corpus, unnamed.where("item_id is null")).collect()) == [2, 3, 4]
 
 
 def test_severity_orders_held_out_texts(spark, empty):
