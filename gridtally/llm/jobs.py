@@ -13,7 +13,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtally.llm import bpe, decontaminate, passages, sharding, simhash, token_files, toxicity, url_rules
+from gridtally.llm import (
+    bpe,
+    decontaminate,
+    fill_middle,
+    passages,
+    phrases,
+    sharding,
+    simhash,
+    token_automaton,
+    token_files,
+    toxicity,
+    url_rules,
+)
 from gridtally.llm.boilerplate import drop_boilerplate
 from gridtally.llm.exact_dedup import exact_duplicates
 from gridtally.session import work_path
@@ -45,18 +57,23 @@ def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
     return decontaminate.contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
 
 
+def token_digests(decoded: DataFrame) -> DataFrame:
+    """Token count of each document, with digests of its ids and of what they decode to."""
+    return decoded.select(
+        "doc_id",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Token counts of all documents, with digests of their ids and of the text decoded from them."""
     ranks = tokenizer_file(RANKS_FILE, tokenizers)
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     path = work_path(spark, "bpe")
     bpe.encode_texts(docs, ranks).write.parquet(path)
-    return bpe.decode_ids(spark.read.parquet(path), ranks).select(
-        "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    return token_digests(bpe.decode_ids(spark.read.parquet(path), ranks))
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,3 +142,36 @@ def token_positions(spark: SparkSession, folder: str, tokenizers: str | None = N
     token_files.write_token_files(docs, tokenizer_file(TOKENIZER_FILE, tokenizers), path)
     rows = token_files.read_token_positions(spark, path).select("doc_id", "start", "n_tokens", "ids")
     return token_files.with_id_checksums(rows)
+
+
+def automaton_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Token counts of all documents by a tokenizer file, with digests of their ids and of the decoded text."""
+    tokenizer = tokenizer_file(TOKENIZER_FILE, tokenizers)
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    path = work_path(spark, "automaton")
+    token_automaton.encode_texts(docs, tokenizer).write.parquet(path)
+    return token_digests(token_automaton.decode_ids(spark.read.parquet(path), tokenizer))
+
+
+def middle_filling(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes a fill-in-the-middle text for every document, and restores the documents from them."""
+    path = work_path(spark, "fill_middle")
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    fill_middle.fill_in_middle(docs).write.option("compression", "zstd").parquet(path)
+    made = spark.read.parquet(path).withColumn("output_sha256", F.sha2(F.col("output").cast("binary"), 256))
+    return fill_middle.restore(made).select(
+        "doc_id",
+        F.col("lines").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        "output_sha256",
+        F.sha2(F.col("restored").cast("binary"), 256).alias("restored_sha256"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of two and three words that belong together most, for each language."""
+    path = work_path(spark, "phrases")
+    phrases.count_phrases(read_table(spark, folder, "documents")).write.parquet(path)
+    return phrases.collocations(spark.read.parquet(path))
