@@ -3,8 +3,10 @@
 Each task counts word sequences in a trie over word numbers. Its upper levels are
 branches by word; below them lie hash containers of the remaining words, and a
 container that grows too large bursts into a branch. When the trie is full, whole
-subtrees leave it as runs in the order of their paths. The runs are merged by the first
-two words of the phrase, which spreads even the phrases of a very frequent word.
+subtrees leave it as runs, sorted and compact. A task merges its own runs, and Spark
+merges those of all tasks by the first two words of the phrase, which spreads even the
+phrases of a very frequent word. Only whole paths travel; shorter phrases are the sums of
+the paths that start with them.
 """
 
 from __future__ import annotations
@@ -24,8 +26,10 @@ from gridtally.llm.words import text_slices
 
 BREAKS = ".,;:!?\n\v\f\r"
 TOKEN = re.compile(r"[^\x20\x09-\x0D.,;:!?]+|[.,;:!?\x0A-\x0D]")
-MOST_PATHS = 600_000  # counted in a task at once
-MOST_WORDS = 300_000  # numbered in a task at once
+MOST_PATHS = 150_000  # in the trie of a task
+MOST_SORTED = 1_000_000  # paths in the runs of a task
+MOST_WORDS = 200_000  # numbered in a task at once
+ROWS_AT_ONCE = 200_000
 BURST_SIZE = 4_096
 
 
@@ -68,44 +72,43 @@ class PhraseTrie:
         return branch
 
     def take(self, share: float) -> tuple[np.ndarray, np.ndarray]:
-        """Remove the largest subtrees, up to ``share`` of all paths; returns their paths and counts."""
+        """Remove the largest subtrees, about ``share`` of all paths; returns their paths and counts."""
         wanted = share * self.sizes.total()
-        paths, counts = [], []
+        found: list[list[tuple]] = [[] for _ in range(self.depth)]  # containers by depth, each with the words above it
         for word, size in self.sizes.most_common():
             if wanted <= 0:
                 break
             wanted -= size
-            self._gather((word,), self.root.pop(word), paths, counts)
+            self._gather((word,), self.root.pop(word), found)
             del self.sizes[word]
-        if not paths:
-            return np.zeros((0, self.depth), np.int32), np.zeros(0, np.int64)
+        paths, counts = [np.zeros((0, self.depth), np.int32)], [np.zeros(0, np.int64)]
+        for depth, containers in enumerate(found, 1):
+            if not containers:
+                continue
+            above, below = zip(*containers)
+            sizes = np.fromiter(map(len, below), np.int64, len(below))
+            rest = np.fromiter(chain.from_iterable(chain.from_iterable(below)), np.int32)
+            paths.append(
+                np.hstack([np.repeat(np.array(above, np.int32), sizes, axis=0), rest.reshape(sizes.sum(), self.depth - depth)])
+            )
+            counts.append(np.fromiter(chain.from_iterable(part.values() for part in below), np.int64, sizes.sum()))
         return np.concatenate(paths), np.concatenate(counts)
 
-    def _gather(self, above: tuple[int, ...], below: dict, paths: list, counts: list) -> None:
+    def _gather(self, above: tuple[int, ...], below: dict, found: list[list[tuple]]) -> None:
         if type(below) is Branch:
             for word, deeper in below.items():
-                self._gather((*above, word), deeper, paths, counts)
-            return
-        part = np.empty((len(below), self.depth), np.int32)
-        part[:, : len(above)] = above
-        rest = self.depth - len(above)
-        part[:, len(above) :] = np.fromiter(chain.from_iterable(below), np.int32, rest * len(below)).reshape(len(below), rest)
-        paths.append(part)
-        counts.append(np.fromiter(below.values(), np.int64, len(below)))
+                self._gather((*above, word), deeper, found)
+        else:
+            found[len(above) - 1].append((above, below))
 
 
-def path_totals(paths: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length from 1 on, the distinct beginnings of ``paths`` and their total counts, in order."""
+def merge_runs(runs: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """One run of distinct paths in order, with the counts of equal paths added up."""
+    paths, counts = (np.concatenate(parts) for parts in zip(*runs))
     order = np.lexsort(paths.T[::-1])
-    paths, counts = paths[order], counts[order]
-    changed = np.zeros(len(paths), dtype=bool)
-    changed[:1] = True
-    for length in range(1, paths.shape[1] + 1):
-        changed[1:] |= paths[1:, length - 1] != paths[:-1, length - 1]
-        starts = np.flatnonzero(changed)
-        if len(starts):
-            whole = paths[starts, length - 1] > 0
-            yield paths[starts, :length][whole], np.add.reduceat(counts, starts)[whole]
+    paths = paths[order]
+    starts = np.flatnonzero(np.concatenate([[True], (paths[1:] != paths[:-1]).any(axis=1)])[: len(paths)])
+    return paths[starts], np.add.reduceat(counts[order], starts) if len(starts) else counts
 
 
 class WordNumbers(dict):
@@ -122,14 +125,23 @@ class WordNumbers(dict):
 
 
 class PhraseCounter:
-    """Counts phrases by language in bounded memory, and returns runs of partial counts."""
+    """Counts phrases by language in bounded memory, and returns batches of partial counts.
+
+    A batch has the columns ``lang, start, rest, count``. Rows with a rest, which may be
+    empty, count a whole path: its first two words and the others. Rows without a
+    rest count a word, or all words if there is no start either.
+    """
 
-    def __init__(self, longest: int, most_paths: int = MOST_PATHS, most_words: int = MOST_WORDS):
+    def __init__(
+        self, longest: int, most_paths: int = MOST_PATHS, most_sorted: int = MOST_SORTED, most_words: int = MOST_WORDS
+    ):
         self.longest = longest
         self.most_paths = most_paths
+        self.most_sorted = most_sorted
         self.most_words = most_words
         self.numbers = WordNumbers()
         self.tries: dict[str, PhraseTrie] = {}
+        self.runs: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
 
     def add(self, langs: list[str], texts: list[str]) -> Iterator[pa.RecordBatch]:
         by_lang: dict[str, list[int]] = {}
@@ -145,27 +157,50 @@ class PhraseCounter:
                 if path[0]:
                     end = path.index(0) if 0 in path else self.longest
                     trie.add(path[:end] + (0,) * (self.longest - end), count)
-        if len(self.numbers) > self.most_words:
-            yield from self.spill(1)
-            self.numbers = WordNumbers()
-        elif sum(trie.sizes.total() for trie in self.tries.values()) > self.most_paths:
-            yield from self.spill(0.5)
+            if sum(t.sizes.total() for t in self.tries.values()) > self.most_paths:
+                self._spill(0.5)
+        full = len(self.numbers) > self.most_words
+        if self._sorted() > self.most_sorted:
+            self.runs = {lang: [merge_runs(runs)] for lang, runs in self.runs.items()}
+            full |= self._sorted() > self.most_sorted / 2
+        if full:
+            yield from self.finish()
+
+    def _sorted(self) -> int:
+        return sum(len(counts) for runs in self.runs.values() for _, counts in runs)
+
+    def _spill(self, share: float) -> None:
+        """Move the largest subtrees to the sorted runs."""
+        for lang, trie in self.tries.items():
+            self.runs.setdefault(lang, []).append(trie.take(share))
 
-    def spill(self, share: float) -> Iterator[pa.RecordBatch]:
+    def finish(self) -> Iterator[pa.RecordBatch]:
+        """All counts so far; nothing is kept."""
+        self._spill(1)
         words = pa.array(self.numbers.words)
-        for lang, trie in self.tries.items():
-            for paths, counts in path_totals(*trie.take(share)):
-                if paths.shape[1] == 1:
-                    yield self._run(lang, None, None, np.array([counts.sum()]))
-                columns = [words.take(pa.array(column)) for column in paths.T]
-                start = columns[0] if len(columns) == 1 else pc.binary_join_element_wise(*columns[:2], " ")
-                rest = pc.binary_join_element_wise(*columns[2:], " ") if len(columns) > 2 else None
-                yield self._run(lang, start, rest, counts)
-        if share == 1:
-            self.tries.clear()
+        for lang in list(self.runs):
+            paths, counts = merge_runs(self.runs.pop(lang))
+            if len(counts):
+                yield from self._batches(lang, words, paths, counts)
+        self.tries.clear()
+        self.numbers = WordNumbers()
+
+    def _batches(self, lang: str, words: pa.Array, paths: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        yield self._batch(lang, None, None, counts.sum(keepdims=True))
+        starts = np.flatnonzero(np.diff(paths[:, 0], prepend=0))
+        yield self._batch(lang, words.take(pa.array(paths[starts, 0])), None, np.add.reduceat(counts, starts))
+        if self.longest == 1:
+            return
+        longer = paths[:, 1] > 0
+        paths, counts = paths[longer], counts[longer]
+        for at in range(0, len(counts), ROWS_AT_ONCE):
+            columns = [words.take(pa.array(column)) for column in paths[at : at + ROWS_AT_ONCE].T]
+            start = pc.binary_join_element_wise(*columns[:2], " ")
+            rest = pc.binary_join_element_wise(*columns[2:], " ") if columns[2:] else pa.array([""] * len(start))
+            yield self._batch(lang, start, pc.utf8_rtrim(rest, " "), counts[at : at + ROWS_AT_ONCE])
 
     @staticmethod
-    def _run(lang: str, start: pa.Array | None, rest: pa.Array | None, counts: np.ndarray) -> pa.RecordBatch:
+    def _batch(lang: str, start: pa.Array | None, rest: pa.Array | None, counts: np.ndarray) -> pa.RecordBatch:
         none = pa.nulls(len(counts), pa.string())
         langs = pa.array([lang] * len(counts), pa.string())
         return pa.RecordBatch.from_arrays(
@@ -193,15 +228,18 @@ def count_phrases(
         for batch in batches:
             at = 0
             langs = batch.column("lang").to_pylist()
-            for texts in text_slices(pc.ascii_lower(batch.column("text")), 1_000_000):
+            for texts in text_slices(pc.ascii_lower(batch.column("text")), 300_000):
                 yield from counter.add(langs[at : at + len(texts)], texts)
                 at += len(texts)
-        yield from counter.spill(1)
+        yield from counter.finish()
 
     runs = rows.mapInArrow(run, "lang string, start string, rest string, count bigint")
-    merged = runs.repartition("lang", "start").groupBy("lang", "start", "rest").agg(F.sum("count").alias("count"))
+    # The phrases that a path starts with are its first two words and these with more of the rest.
+    begins = F.array_distinct(F.array(*[F.substring_index("rest", " ", k) for k in range(max(1, longest - 1))]))
+    phrases = runs.repartition("lang", "start").select("lang", "start", F.explode(begins).alias("rest"), "count")
+    merged = phrases.groupBy("lang", "start", "rest").agg(F.sum("count").alias("count"))
     return merged.where((F.col("count") >= min_count) | F.col("start").isNull()).select(
-        "lang", F.concat_ws(" ", "start", "rest").alias("phrase"), "count"
+        "lang", F.rtrim(F.concat_ws(" ", "start", "rest")).alias("phrase"), "count"
     )
 
 

@@ -140,13 +140,15 @@ def phrase_texts(seed: int) -> list[str | None]:
 @pytest.mark.parametrize("longest", [2, 3, 4])
 def test_runs_of_a_full_trie_add_up(longest):
     rows = [(("en", "de")[k % 2], text or "") for k, text in enumerate(phrase_texts(3))]
-    counter = phrases.PhraseCounter(longest, most_paths=500, most_words=60)
+    counter = phrases.PhraseCounter(longest, most_paths=100, most_sorted=700, most_words=60)
     runs = [run for row in rows for run in counter.add([row[0].lower()], [re.sub("[A-Z]", lambda m: m[0].lower(), row[1])])]
-    runs += counter.spill(1)
+    runs += counter.finish()
     counts: Counter = Counter()
     for run in runs:
         for r in run.to_pylist():
-            counts[r["lang"], " ".join(part for part in (r["start"], r["rest"]) if part is not None)] += r["count"]
+            others = r["rest"].split(" ") if r["rest"] else []
+            for k in range(len(others) + 1):
+                counts[r["lang"], " ".join([r["start"] or "", *others[:k]])] += r["count"]
     assert +counts == +slow_counts(rows, longest) and len(runs) > 20
 
 
