@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters stripped from both ends of a message field: space, tab, CR, LF.
-FIELD_BLANKS = " \t\r\n"
+# Characters stripped from both ends of a message field: space, no-break space, tab, CR, LF.
+FIELD_BLANKS = " \u00a0\t\r\n"
 
 # A building id: digits only, leading zeros allowed.
 DIGITS_PATTERN = r"^[0-9]+\z"
@@ -31,7 +31,7 @@ def utf8_text(value: Column) -> Column:
 
 
 def trim_field(c: Column) -> Column:
-    """Strip spaces, tabs, CR and LF from both ends of a field."""
+    """Strip spaces, no-break spaces, tabs, CR and LF from both ends of a field."""
     return F.trim(c, F.lit(FIELD_BLANKS))
 
 

@@ -44,7 +44,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
     Columns: path, header_text, header_fields, accepted (no unknown column),
     error_columns (array of struct<column_index, header>), building_ids,
-    meters (Gen / Sub_<n> per column after Timestamp), names (<id>_Gen,
+    meters (Gen / Sub_<n> per column but Timestamp), names (<id>_Gen,
     <id>_Sub_<n>), spans (per building in header order: its id and the
     1-based column indexes of its meters).
     """
@@ -52,13 +52,13 @@ def file_headers(lines: DataFrame) -> DataFrame:
         "path", strip_bom(strip_cr(F.col("line"))).alias("header_text")
     )
     fields = F.split(F.col("header_text"), ";", -1)
-    cols = F.slice(F.col("header_fields"), 2, F.greatest(F.size("header_fields") - 1, F.lit(0)))
+    cols = F.when(F.get("header_fields", F.lit(0)) != "Timestamp", F.col("header_fields")).otherwise(
+        F.slice("header_fields", 2, F.greatest(F.size("header_fields") - 1, F.lit(0)))
+    )
     indexed = F.transform(F.col("header_fields"), lambda c, i: F.struct((i + 1).alias("column_index"), c.alias("header")))
     errors = F.filter(
         indexed,
-        lambda s: F.when(s["column_index"] == 1, s["header"] != F.lit("Timestamp")).otherwise(
-            ~_is_meter_column(s["header"])
-        ),
+        lambda s: ~_is_meter_column(s["header"]) & ((s["column_index"] > 1) | (s["header"] != F.lit("Timestamp"))),
     )
     ids = F.transform(F.col("meter_columns"), lambda c: F.regexp_extract(c, r"^([0-9]+)_", 1).try_cast("long"))
     meters = F.transform(
@@ -143,11 +143,12 @@ def typed_export(lines: DataFrame, headers: DataFrame | None = None) -> DataFram
     """
     if headers is None:
         headers = file_headers(lines)
-    meta = headers.where("accepted").select("path", "names", "spans")
+    before = (F.size("header_fields") - F.size("meter_columns")).alias("_before")
+    meta = headers.where("accepted").select("path", "names", "spans", before)
     joined = _data_lines(lines).join(meta, "path", "inner")
     values = F.transform(
         F.sequence(F.lit(1), F.size("names")),
-        lambda i: parse_decimal(F.trim(F.get(F.col("_cells"), i), F.lit(CELL_BLANKS))),
+        lambda i: parse_decimal(F.trim(F.get(F.col("_cells"), i - 1 + F.col("_before")), F.lit(CELL_BLANKS))),
     )
     return joined.select(
         "path",

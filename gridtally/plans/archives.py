@@ -17,10 +17,12 @@ from gridtally.plans.exports import METER_CATALOG_SQL, NORMALIZE_EXPORT_SQL, TYP
 from gridtally.plans.feed import CONFORM_READINGS_SQL, REJECT_READINGS_SQL, reject_readings
 from gridtally.session import work_path
 from gridtally.sources import archive, transport
-from gridtally.sources.tables import read_export_lines, read_layouts
+from gridtally.sources.tables import read_export_lines, read_layouts, read_or_empty
 
 log = logging.getLogger(__name__)
 
+REPLAYED = "replayed"  # beside the readings of a history table: ids of messages recovered from quarantine
+
 
 def prepare(spark: SparkSession, lines: DataFrame, out: str) -> dict[str, str]:
     """Archives, rejected-file report and catalog (table and JSON) under the new folder ``out``."""
@@ -166,7 +168,7 @@ def backfill_history_from_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def corrected_layouts(catalog: DataFrame, layouts: DataFrame) -> DataFrame:
     """Layouts by the export headers, and the registered ones of buildings without exports."""
-    exported = cat.catalog_to_layouts(catalog)
+    exported = cat.catalog_to_layouts(catalog).drop("source_columns")
     return exported.unionByName(layouts.select("building_id", "fields").join(exported, "building_id", "left_anti"))
 
 
@@ -175,11 +177,17 @@ def replay(spark: SparkSession, rejects: DataFrame, layouts: DataFrame, history_
 
     ``rejects`` has message_id, publish_time and value. The new folder ``out`` gets
     every message as decoded now; ``read_quarantine`` returns those still
-    rejected, which are the input of the next replay. Returns the recovered readings.
+    rejected, which are the input of the next replay. The history table remembers the
+    ids of recovered messages, so those that are replayed again are left out. Returns the
+    recovered readings.
     """
-    msg.decode_with_layout(rejects.select("message_id", "publish_time", "value"), layouts).write.parquet(f"{out}/decoded")
+    replayed = f"{history_path}/{REPLAYED}"
+    earlier = read_or_empty(spark, "message_id string", replayed)
+    waiting = rejects.select("message_id", "publish_time", "value").join(earlier.distinct(), "message_id", "left_anti")
+    msg.decode_with_layout(waiting, layouts).write.parquet(f"{out}/decoded")
     recovered = msg.conform_readings(spark.read.parquet(f"{out}/decoded"))
     hist.write_history(recovered, history_path)
+    recovered.select("message_id").distinct().write.mode("append").parquet(replayed)
     return recovered
 
 

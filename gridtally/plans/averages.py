@@ -110,9 +110,9 @@ WITH decoded AS (
     FROM meter_messages
 ), fields AS (
     SELECT message_id, publish_time,
-           trim(parts[1], ' ' || chr(9) || chr(13) || chr(10)) AS t,
-           trim(parts[2], ' ' || chr(9) || chr(13) || chr(10)) AS b,
-           trim(parts[3], ' ' || chr(9) || chr(13) || chr(10)) AS g
+           trim(parts[1], ' ' || chr(160) || chr(9) || chr(13) || chr(10)) AS t,
+           trim(parts[2], ' ' || chr(160) || chr(9) || chr(13) || chr(10)) AS b,
+           trim(parts[3], ' ' || chr(160) || chr(9) || chr(13) || chr(10)) AS g
     FROM decoded WHERE parts IS NOT NULL
 )
 SELECT message_id,

@@ -75,16 +75,14 @@ def approx_lag_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 
 # DuckDB statement of decode_readings over meter_messages and meter_layouts,
 # plus the layout meter list as ``meters``.
-_BLANKS = "' ' || chr(9) || chr(13) || chr(10)"
-DECODED_WITH_LAYOUT_SQL = rf"""
-WITH layouts AS (
-    SELECT building_id, list_transform(fields[3:], lambda x: x.name) AS meters FROM meter_layouts
-), parts AS (
+_BLANKS = "' ' || chr(160) || chr(9) || chr(13) || chr(10)"
+PARSED_MESSAGES_SQL = rf"""
+WITH parts AS (
     SELECT message_id, publish_time, value, TRY(decode(value)) AS line,
            list_transform(string_split(TRY(decode(value)), ','), lambda x: trim(x, {_BLANKS})) AS f
     FROM meter_messages
-), parsed AS (
-    SELECT *,
+)
+SELECT *,
       CASE
         WHEN regexp_full_match(f[1], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\.[0-9]{{1,6}})?')
           THEN TRY_CAST(f[1] AS TIMESTAMP)
@@ -92,8 +90,13 @@ WITH layouts AS (
           THEN TRY_CAST(f[1] AS TIMESTAMPTZ) AT TIME ZONE 'UTC'
       END AS ts,
       CASE WHEN regexp_full_match(f[2], '[0-9]+') THEN TRY_CAST(f[2] AS BIGINT) END AS bid
-    FROM parts
-), reasoned AS (
+FROM parts
+"""
+
+DECODED_WITH_LAYOUT_SQL = rf"""
+WITH layouts AS (
+    SELECT building_id, list_transform(fields[3:], lambda x: x.name) AS meters FROM meter_layouts
+), parsed AS ({PARSED_MESSAGES_SQL}), reasoned AS (
     SELECT p.*, l.meters,
       CASE
         WHEN line IS NULL THEN 'bad_encoding'
