@@ -7,11 +7,14 @@ its own folders. For fleets of millions of buildings pass
 
 Batch loads and the live service write to folders of their own under the table.
 A streaming sink keeps a log of its files, and readers of its folder see only
-those, so rows that a batch job added there would be hidden.
+those, so rows that anything else added there would be hidden. Each live service
+therefore has a folder of its own, listed in a small table beside them.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -80,9 +83,28 @@ def write_history(
     writer.parquet(f"{path}/{LOADED}")
 
 
+def _services(spark: SparkSession, table: str) -> list[str]:
+    """Ids of the live services that have written to a table; a few, however large the table."""
+    return sorted(row["id"] for row in read_or_empty(spark, "id string", f"{table}/services").distinct().collect())
+
+
+def live_folder(spark: SparkSession, table: str, service: str) -> str:
+    """The folder of ``table`` that only the live service with this id writes to."""
+    if service not in _services(spark, table):
+        spark.createDataFrame([(service,)], "id string").coalesce(1).write.mode("append").parquet(f"{table}/services")
+    return f"{table}/{service}"
+
+
+def read_live(spark: SparkSession, schema: T.StructType, table: str) -> DataFrame:
+    """Rows that all live services have written to a table."""
+    parts = [read_or_empty(spark, schema, f"{table}/{service}") for service in _services(spark, table)]
+    return reduce(DataFrame.unionAll, parts) if parts else spark.createDataFrame([], schema)
+
+
 def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """All rows of the history table, loaded in batch or written by the live service."""
-    loaded, live = (read_or_empty(spark, HISTORY_SCHEMA, f"{path}/{part}") for part in (LOADED, LIVE))
+    """All rows of the history table, loaded in batch or written by live services."""
+    loaded = read_or_empty(spark, HISTORY_SCHEMA, f"{path}/{LOADED}")
+    live = read_live(spark, HISTORY_SCHEMA, f"{path}/{LIVE}")
     return loaded.unionAll(live).select("timestamp", "building_id", "reading_date", "values")
 
 

@@ -13,11 +13,14 @@ Two branches read one message stream:
   batch replayed after a failure replaces its own output instead of adding
   to it.
 
-Each branch has its own checkpoint, so a restart resumes where it stopped.
+Each branch has its own checkpoint, so a restart resumes where it stopped. Several
+services can share the history table, the averages table and the topic. A service
+has an id, kept with its checkpoints, and writes under that id only.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +34,7 @@ from gridtally.operators.averages import (
     main_meter_values,
     window_means,
 )
-from gridtally.operators.history import HISTORY_PARTITIONS, LIVE, history_rows, spread_by_folder
+from gridtally.operators.history import HISTORY_PARTITIONS, LIVE, history_rows, live_folder, read_live, spread_by_folder
 from gridtally.operators.messages import conform_readings, decode_with_layout, reject_readings
 from gridtally.sources import transport
 from gridtally.sources.tables import read_or_empty
@@ -41,6 +44,7 @@ AVERAGES_SCHEMA = T.StructType(
         T.StructField("window_start", T.TimestampType()),
         T.StructField("building_id", T.LongType()),
         T.StructField("Gen_Avg", T.LongType()),
+        T.StructField("service", T.StringType()),
         T.StructField("batch_id", T.LongType()),
     ]
 )
@@ -59,6 +63,7 @@ TOPIC_SCHEMA = T.StructType(
         T.StructField("message_id", T.StringType()),
         T.StructField("publish_time", T.TimestampType()),
         T.StructField("value", T.BinaryType()),
+        T.StructField("service", T.StringType()),
         T.StructField("batch_id", T.LongType()),
     ]
 )
@@ -104,6 +109,16 @@ class WindowSpec:
     delay: str = "0 seconds"
 
 
+def service_id(spark: SparkSession, paths: ServicePaths) -> str:
+    """The id of the service whose checkpoints lie under the root; a new one gets its id here."""
+    place = paths.checkpoint("service")
+    found = read_or_empty(spark, "id string", place).first()
+    if found is None:
+        spark.createDataFrame([(uuid.uuid4().hex,)], "id string").coalesce(1).write.parquet(place)
+        found = spark.read.parquet(place).first()
+    return found["id"]
+
+
 def watermarked_values(messages: DataFrame, spec: WindowSpec) -> DataFrame:
     """Main-meter values with a time, under the event-time watermark."""
     values = main_meter_values(messages).where(F.col(spec.time_column).isNotNull())
@@ -117,18 +132,19 @@ def closed_window_means(messages: DataFrame, spec: WindowSpec) -> DataFrame:
     )
 
 
-def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
+def _write_batch_partition(df: DataFrame, path: str, service: str, batch_id: int) -> None:
     (
-        df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        df.withColumn("service", F.lit(service))
+        .withColumn("batch_id", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy("service", "batch_id")
         .parquet(path)
     )
 
 
-def averages_sink(averages_path: str, topic: str, broker: str | None = None):
-    """``foreachBatch`` function writing the averages table and the topic.
+def averages_sink(averages_path: str, topic: str, broker: str | None = None, service: str = "batch"):
+    """``foreachBatch`` function writing the averages table and the topic under a service's id.
 
     Without a ``broker`` the topic is a folder. A broker may get the lines of a
     micro-batch again if the service failed while it sent them.
@@ -140,7 +156,7 @@ def averages_sink(averages_path: str, topic: str, broker: str | None = None):
             rows = average_rows(batch).where(
                 F.col("window_start").isNotNull() & F.col("building_id").isNotNull() & F.col("Gen_Avg").isNotNull()
             )
-            _write_batch_partition(rows, averages_path, batch_id)
+            _write_batch_partition(rows, averages_path, service, batch_id)
             lines = average_lines(batch).select(
                 F.concat_ws("/", F.col("building_id").cast("string"), F.col("window_start").cast("string")).alias(
                     "message_id"
@@ -151,7 +167,7 @@ def averages_sink(averages_path: str, topic: str, broker: str | None = None):
             if broker:
                 transport.publish(lines, topic, fmt="kafka", **{"kafka.bootstrap.servers": broker})
             else:
-                _write_batch_partition(lines, topic, batch_id)
+                _write_batch_partition(lines, topic, service, batch_id)
         finally:
             batch.unpersist()
 
@@ -164,19 +180,21 @@ def _trigger(writer, available_now: bool):
 
 def start_history_branch(messages: DataFrame, layouts: DataFrame, paths: ServicePaths, available_now: bool = True):
     """Start the history and rejects sinks; returns the two streaming queries."""
+    spark = messages.sparkSession
+    service = service_id(spark, paths)
     decoded = decode_with_layout(messages, layouts)
     history = (
         spread_by_folder(history_rows(conform_readings(decoded)))
         .writeStream.format("parquet")
         .partitionBy(*HISTORY_PARTITIONS)
-        .option("path", f"{paths.history}/{LIVE}")
+        .option("path", live_folder(spark, f"{paths.history}/{LIVE}", service))
         .option("checkpointLocation", paths.checkpoint("history"))
         .outputMode("append")
     )
     rejects = (
         reject_readings(decoded)
         .writeStream.format("parquet")
-        .option("path", paths.rejects)
+        .option("path", live_folder(spark, paths.rejects, service))
         .option("checkpointLocation", paths.checkpoint("rejects"))
         .outputMode("append")
     )
@@ -186,9 +204,10 @@ def start_history_branch(messages: DataFrame, layouts: DataFrame, paths: Service
 def start_averages_branch(messages: DataFrame, spec: WindowSpec, paths: ServicePaths, available_now: bool = True):
     """Start the averages branch; returns its streaming query."""
     means = closed_window_means(messages, spec)
+    service = service_id(messages.sparkSession, paths)
     writer = (
         means.writeStream.outputMode("append")
-        .foreachBatch(averages_sink(paths.averages, paths.topic, paths.broker))
+        .foreachBatch(averages_sink(paths.averages, paths.topic, paths.broker, service))
         .option("checkpointLocation", paths.checkpoint("averages"))
     )
     return _trigger(writer, available_now).start()
@@ -205,11 +224,11 @@ def run_to_end(queries) -> None:
 
 def read_averages(spark: SparkSession, path: str) -> DataFrame:
     """The averages table (empty when no window has closed yet)."""
-    return read_or_empty(spark, AVERAGES_SCHEMA, path).drop("batch_id")
+    return read_or_empty(spark, AVERAGES_SCHEMA, path).drop("service", "batch_id")
 
 
 def read_rejects(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(REJECT_SCHEMA).parquet(path)
+    return read_live(spark, REJECT_SCHEMA, path)
 
 
 def read_topic_lines(spark: SparkSession, path: str) -> DataFrame:
