@@ -73,6 +73,12 @@ def _split_fields(messages: DataFrame) -> DataFrame:
     return messages.select("message_id", "publish_time", "value", F.inline(parsed))
 
 
+def readable_messages(messages: DataFrame) -> DataFrame:
+    """Messages with a readable time and building id, whether or not it is registered."""
+    split = _split_fields(messages).where(F.col("_time").isNotNull() & F.col("_building").isNotNull())
+    return split.select("message_id", "publish_time", F.col("_building").alias("building_id"), "value")
+
+
 def _reason(r) -> Column:
     """The first failing check of a message joined to its layout, else NULL."""
     fields, meters = r["_fields"], r["meters"]

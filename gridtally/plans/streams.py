@@ -8,7 +8,7 @@ checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions import parse_message_time
@@ -16,6 +16,7 @@ from gridtally.operators import averages as avg
 from gridtally.operators.history import read_history
 from gridtally.operators.lateness import arrival_watermarks, final_watermark
 from gridtally.plans.averages import MAIN_METER_VALUES_SQL, averages_sql, window_sql
+from gridtally.plans.feed import CONFORM_READINGS_SQL, PARSED_MESSAGES_SQL
 from gridtally.plans.exports import EXPORT_WINDOW_AVERAGES_SQL, export_window_averages
 from gridtally.session import work_path
 from gridtally.sources import transport
@@ -107,6 +108,26 @@ def run_live_service(spark: SparkSession, folder: str, size_seconds: float = 300
     return avg.parse_average_lines(read_topic_lines(spark, places.topic))
 
 
+def services_sharing_outputs(spark: SparkSession, folder: str, divide_at: str = "2017-11-27 00:00:00") -> DataFrame:
+    """Two live services on one history table, averages table and topic; returns the averages table.
+
+    The first has the messages published before ``divide_at`` (UTC), the second all others.
+    The first is started again at the end and must find nothing left to do.
+    """
+    root = work_path(spark, "shared_outputs")
+    layouts = read_layouts(spark, folder)
+    first = F.col("publish_time") < F.lit(f"{divide_at}Z").cast("timestamp")
+
+    def serve(name: str, share: Column) -> ServicePaths:
+        places = ServicePaths(f"{root}/{name}", f"{root}/history", f"{root}/averages", f"{root}/topic")
+        run_to_end(start_meter_service(stream_messages(spark, folder).where(share), layouts, places, WindowSpec(3600)))
+        return places
+
+    serve("first", first)
+    serve("second", ~first)
+    return read_averages(spark, serve("first", first).averages)
+
+
 def live_against_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each live hourly average beside the building's exported averages at that time of day.
 
@@ -150,6 +171,22 @@ def stream_reject_counts(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.latest_epoch(spark, f"{root}/out").select("reason", "rejected")
 
 
+def reporting_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Bursts of each building's readings, with half an hour of silence between them."""
+    root = work_path(spark, "sessions")
+    q = jobs.start_sessions(stream_messages(spark, folder), read_layouts(spark, folder), f"{root}/out", f"{root}/_checkpoint")
+    q.awaitTermination()
+    return jobs.latest_epoch(spark, f"{root}/out", jobs.SESSIONS)
+
+
+def resent_message_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each re-sent message with the latest one that it repeats, found while the feed streams."""
+    root = work_path(spark, "resent")
+    q = jobs.start_repeated_messages(stream_messages(spark, folder), f"{root}/out", f"{root}/_checkpoint")
+    q.awaitTermination()
+    return jobs.read_repeated(spark, f"{root}/out")
+
+
 def dedup_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Redeliveries dropped from the streamed feed: one row per message_id."""
     root = work_path(spark, "dedup")
@@ -305,6 +342,43 @@ WHERE window_start + INTERVAL 300 SECOND <= top
 GROUP BY window_start, building_id
 """
 
+SERVICES_SHARING_OUTPUTS_SQL = " UNION ALL ".join(
+    f"""
+SELECT * FROM (
+    WITH feed AS MATERIALIZED (SELECT * FROM meter_messages WHERE publish_time {side} TIMESTAMPTZ '2017-11-27 00:00:00+00')
+    SELECT * FROM (WITH meter_messages AS (SELECT * FROM feed) SELECT * FROM ({closed_averages_sql(3600, 1800)}) a) b
+) {name}"""
+    for name, side in (("f", "<"), ("s", ">="))
+)
+
+REPORTING_SESSIONS_SQL = f"""
+WITH r AS (
+    SELECT building_id, "timestamp",
+           epoch_us("timestamp") - lag(epoch_us("timestamp")) OVER (PARTITION BY building_id ORDER BY "timestamp") < 1800000000
+             AS joined
+    FROM ({CONFORM_READINGS_SQL}) c
+),
+s AS (
+    SELECT *, count(*) FILTER (WHERE joined IS NOT TRUE)
+              OVER (PARTITION BY building_id ORDER BY "timestamp" ROWS UNBOUNDED PRECEDING) AS session
+    FROM r
+)
+SELECT building_id, min("timestamp") AS session_start, max("timestamp") AS session_end, count(*) AS readings
+FROM s GROUP BY building_id, session
+"""
+
+RESENT_MESSAGE_PAIRS_SQL = f"""
+WITH m AS (
+    SELECT DISTINCT message_id, publish_time, value, bid FROM ({PARSED_MESSAGES_SQL}) p WHERE ts IS NOT NULL AND bid IS NOT NULL
+)
+SELECT l.message_id, CAST(l.publish_time AT TIME ZONE 'UTC' AS TIMESTAMP) AS publish_time, l.bid AS building_id,
+       arg_max(e.message_id, (e.publish_time, e.message_id)) AS earlier_id,
+       CAST(max(e.publish_time) AT TIME ZONE 'UTC' AS TIMESTAMP) AS earlier_time
+FROM m l JOIN m e ON l.value = e.value AND l.publish_time > e.publish_time
+     AND l.publish_time <= e.publish_time + INTERVAL 86400 SECOND
+GROUP BY ALL
+"""
+
 LIVE_AGAINST_HISTORY_SQL = f"""
 WITH live AS ({closed_averages_sql(3600, 1800)}),
 past AS ({EXPORT_WINDOW_AVERAGES_SQL}),

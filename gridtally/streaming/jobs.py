@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gridtally.functions import utf8_text
 from gridtally.operators.averages import average_rows, window_means
-from gridtally.operators.messages import decode_readings
+from gridtally.operators.messages import conform_readings, decode_readings, decode_with_layout, readable_messages
 from gridtally.operators.quality import reject_counts
 from gridtally.streaming.service import WindowSpec
 from gridtally.sources.tables import read_or_empty
@@ -115,3 +115,68 @@ def latest_updates(
     rest = [c for c in table.columns if c not in keys and c != "epoch"]
     latest = table.groupBy(*keys).agg(F.max(F.struct("epoch", *rest)).alias("_r"))
     return latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in rest])
+
+
+SESSIONS = "building_id bigint, session_start timestamp, session_end timestamp, readings bigint, epoch bigint"
+
+
+def reporting_sessions(readings: DataFrame, silence_seconds: int = 1800) -> DataFrame:
+    """Bursts of each building's readings that lie less than ``silence_seconds`` apart.
+
+    A late reading that closes a silence joins the sessions on both sides of it.
+    """
+    # Spark joins sessions that touch, so the gap is a microsecond short of the silence.
+    session = F.session_window("timestamp", f"{silence_seconds * 1_000_000 - 1} microseconds")
+    return readings.groupBy("building_id", session).agg(
+        F.min("timestamp").alias("session_start"),
+        F.max("timestamp").alias("session_end"),
+        F.count(F.lit(1)).alias("readings"),
+    ).drop("session_window")
+
+
+def start_sessions(messages: DataFrame, layouts: DataFrame, out: str, checkpoint: str):
+    """Keep the sessions of all readings; every micro-batch writes the whole table, so no reading is too late."""
+    readings = conform_readings(decode_with_layout(messages, layouts))
+    return _available_now(
+        reporting_sessions(readings)
+        .writeStream.outputMode("complete")
+        .foreachBatch(_epoch_sink(out))
+        .option("checkpointLocation", checkpoint)
+    ).start()
+
+
+PAIRS = "message_id string, publish_time timestamp, building_id bigint, earlier_id string, earlier_time timestamp"
+
+
+def repeated_messages(messages: DataFrame, within_seconds: int = 86_400, delay: str = "1 day") -> DataFrame:
+    """Messages with those of equal payload published before them, by at most ``within_seconds``.
+
+    The stream is joined with itself. Watermarks on both sides let it forget messages
+    that nothing can repeat any more; a message more than ``delay`` behind the newest one may
+    be missed.
+    """
+    readable = readable_messages(messages)
+    later = readable.withWatermark("publish_time", delay)
+    earlier = readable.select(
+        F.col("message_id").alias("earlier_id"), F.col("publish_time").alias("earlier_time"), F.col("value").alias("earlier_value")
+    ).withWatermark("earlier_time", delay)
+    repeats = (
+        (F.col("value") == F.col("earlier_value"))
+        & (F.col("publish_time") > F.col("earlier_time"))
+        & (F.col("publish_time") <= F.col("earlier_time") + F.expr(f"INTERVAL {within_seconds} SECONDS"))
+    )
+    return later.join(earlier, repeats).select("message_id", "publish_time", "building_id", "earlier_id", "earlier_time")
+
+
+def start_repeated_messages(messages: DataFrame, out: str, checkpoint: str):
+    """Run ``repeated_messages`` into a Parquet sink."""
+    return _available_now(
+        repeated_messages(messages).writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
+    ).start()
+
+
+def read_repeated(spark: SparkSession, out: str) -> DataFrame:
+    """Each repeated message once, with the latest message that it repeats; ties go to the larger id."""
+    pairs = spark.read.schema(PAIRS).parquet(out)
+    latest = pairs.groupBy("message_id", "publish_time", "building_id").agg(F.max(F.struct("earlier_time", "earlier_id")).alias("e"))
+    return latest.select("message_id", "publish_time", "building_id", "e.earlier_id", "e.earlier_time")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import compare, duckdb_over
-from gridtally.plans import archives, averages, exports, feed, history, streams
+from gridtally.plans import analysis, archives, averages, exports, feed, history, streams
 
 CASES = [
     (averages, "main_meter_values"),
@@ -63,6 +63,15 @@ CASES = [
     (archives, "replay_rejects"),
     (streams, "run_live_service"),
     (streams, "live_against_history"),
+    (streams, "services_sharing_outputs"),
+    (streams, "reporting_sessions"),
+    (streams, "resent_message_pairs"),
+    (analysis, "asof_neighbour_readings"),
+    (analysis, "filled_series"),
+    (analysis, "load_level_shifts"),
+    (analysis, "energy_rollup"),
+    (analysis, "peak_readings"),
+    (analysis, "history_difference"),
 ]
 
 
