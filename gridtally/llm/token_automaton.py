@@ -78,6 +78,7 @@ class TokenAutomaton:
             self._add_gadget(tokens[left], tokens[right], ids[left + right])
             tokens[left + right] = ids[left + right]
         self.known.clear()
+        self.longest = max(map(len, tokens))
         self.steps, self.ends, self.shorter = self._spell(tokens)
 
     def _add_gadget(self, left: int, right: int, merged: int) -> None:
@@ -108,25 +109,25 @@ class TokenAutomaton:
         return steps, ends, shorter
 
     def has_arc(self, state: int, token: int) -> bool:
+        made, left, base, without = self.made, self.left, self.base, self.without
         while state:
-            if self.made[token] >= state:
-                token = self.left[token]
-            elif self.without[state] == token:
+            if made[token] >= state:
+                token = left[token]
+            elif without[state] == token:
                 return False
             else:
-                state = self.base[state]
+                state = base[state]
         return True
 
     def longest_token(self, piece: bytes, at: int) -> int:
         steps, ends = self.steps, self.ends
         node, found = 0, -1
-        while at < len(piece):
-            node = steps.get(node << 8 | piece[at], 0)
-            if not node:
+        for byte in piece[at : at + self.longest]:
+            node = steps.get(node << 8 | byte)
+            if node is None:
                 break
             if ends[node] >= 0:
                 found = ends[node]
-            at += 1
         return found
 
     def encode(self, piece: bytes, lengths: list[int]) -> list[int]:
@@ -141,8 +142,8 @@ class TokenAutomaton:
         path: list[int] = []
         state = at = 0
         dead: set[int] = set()
-        known = self.known
-        while at < len(piece):
+        known, after, end = self.known, self.after, len(piece)
+        while at < end:
             while token >= 0:
                 step = state << 32 | token
                 arc = known.get(step)
@@ -156,13 +157,15 @@ class TokenAutomaton:
             if token >= 0:
                 path.append(token)
                 at += lengths[token]
-                token = self.longest_token(piece, at)
+                state = after[token]
+                if at < end:
+                    token = self.longest_token(piece, at)
             else:
                 dead.add(at)
                 token = path.pop()
                 at -= lengths[token]
                 token = self.shorter[token]
-            state = self.after[path[-1]] if path else 0
+                state = after[path[-1]] if path else 0
         return path
 
 
