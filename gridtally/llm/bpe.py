@@ -46,13 +46,13 @@ class MergeReplay:
             if token[:k] in ranks and token[k:] in ranks
         }
         self.pairs = np.array(sorted(pairs))
-        self.merged = np.array([pairs[p] for p in self.pairs.tolist()])
+        self.merged = np.array([pairs[p] for p in self.pairs.tolist()], dtype=np.int32)
 
     def merge_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of the token that each pair merges into, or -1. Tokens of -1 never merge."""
-        pairs = left * self.size + right
+        pairs = left.astype(np.int64) * self.size + right
         at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
-        return np.where((self.pairs[at] == pairs) & (left >= 0) & (right >= 0), self.merged[at], -1)
+        return np.where((self.pairs[at] == pairs) & (left >= 0) & (right >= 0), self.merged[at], np.int32(-1))
 
     def encode(self, pieces: list[bytes]) -> list[bytes]:
         """Ids of each piece as little-endian unsigned 32-bit integers."""
@@ -61,7 +61,7 @@ class MergeReplay:
             return [b""] * len(pieces)
         # Tokens by position, with -1 before the first piece and after each one.
         ends = np.cumsum([len(p) + 1 for p in pieces])
-        token = np.full(ends[-1] + 1, -1)
+        token = np.full(ends[-1] + 1, -1, dtype=np.int32)
         inside = np.ones(len(token), dtype=bool)
         inside[0] = inside[ends] = False
         token[inside] = self.bytes[np.frombuffer(whole, dtype=np.uint8)]
@@ -75,7 +75,7 @@ class MergeReplay:
         n = len(token)
         after = np.arange(1, n + 1)
         before = np.arange(-1, n - 1)
-        merge = np.full(n, -1)  # rank of the merge of the pair that starts here
+        merge = np.full(n, -1, dtype=np.int32)  # rank of the merge of the pair that starts here
         merge[:-1] = self.merge_ranks(token[:-1], token[1:])
         alive = token >= 0
 

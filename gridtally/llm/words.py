@@ -31,14 +31,22 @@ class WordEncoder:
 
     ``encode_pieces`` takes a list of distinct pattern matches in UTF-8 and
     returns the ids of each as bytes. ``remembered`` bounds the words kept from
-    one call to the next, ``longest`` their length.
+    one call to the next, ``longest`` their length, and ``at_once`` the new words
+    that are encoded together.
     """
 
-    def __init__(self, encode_pieces: Callable[[list[bytes]], list[bytes]], remembered: int = 300_000, longest: int = 64):
+    def __init__(
+        self,
+        encode_pieces: Callable[[list[bytes]], list[bytes]],
+        remembered: int = 200_000,
+        longest: int = 64,
+        at_once: int = 200_000,
+    ):
         self.encode_pieces = encode_pieces
         self.split = regex.compile(SPLIT_PATTERN)
         self.remembered = remembered
         self.longest = longest
+        self.at_once = at_once
         self.known: dict[str, bytes] = {}  # words that follow a space, without it
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -53,9 +61,10 @@ class WordEncoder:
 
         known = self.known
         new = [word for word in words if word not in known]
-        encoded = self._encode_each([" " + word for word in new] + first)
-        known.update(zip(new, encoded))
-        ids = pa.array([known[word] for word in words] + encoded[len(new) :], pa.large_binary())
+        for start in range(0, len(new), self.at_once):
+            part = new[start : start + self.at_once]
+            known.update(zip(part, self._encode_each([" " + word for word in part])))
+        ids = pa.array([known[word] for word in words] + self._encode_each(first), pa.large_binary())
         full = len(known) > self.remembered  # frequent words tend to come first, so later ones go
         for word in new:
             if full or len(word) > self.longest:
@@ -82,7 +91,7 @@ class WordEncoder:
         return self.split.findall(word)
 
 
-def text_slices(column: pa.Array, most_chars: int = 8_000_000) -> Iterator[list[str]]:
+def text_slices(column: pa.Array, most_chars: int = 2_000_000) -> Iterator[list[str]]:
     """Consecutive slices of a text column, null as empty, of about ``most_chars`` or one text."""
     part: list[str] = []
     size = 0
