@@ -2,7 +2,8 @@
 
 A line's ratio is the share of its site's pages that have it. Lines over the
 ratio are boilerplate of that site (menus, notices, footers) and are dropped
-there; the same line stays on sites where it is rare.
+there; the same line stays on sites where it is rare. A few pages tell little
+about a ratio, so the lower end of its confidence interval is compared.
 """
 
 from __future__ import annotations
@@ -10,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
 SALTS = 64
+CONFIDENCE = 1.96  # standard deviations of a 95 % interval
 
 
 def line_key(line: Column) -> Column:
@@ -20,6 +21,13 @@ def line_key(line: Column) -> Column:
     return F.struct(F.xxhash64(line).alias("h1"), F.xxhash64(F.lit(1), line).alias("h2"))
 
 
+def lowest_ratio(count: Column, pages: Column) -> Column:
+    """Lower end of the Wilson interval for the share of pages that have a line."""
+    share, square = count / pages, F.lit(CONFIDENCE**2)
+    spread = F.sqrt(share * (1 - share) / pages + square / (4 * pages * pages))
+    return (share + square / (2 * pages) - CONFIDENCE * spread) / (1 + square / pages)
+
+
 def site_boilerplate(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
     """Per site, the keys of its boilerplate lines: ``site, boilerplate``.
 
@@ -32,7 +40,7 @@ def site_boilerplate(pages: DataFrame, max_ratio: float, min_pages: int) -> Data
     return (
         counts.where((F.col("count") >= min_pages) & (F.col("key") != line_key(F.lit(""))))
         .join(totals, "site")
-        .where(F.col("count") > F.col("pages") * max_ratio)
+        .where(lowest_ratio(F.col("count"), F.col("pages").cast("double")) > max_ratio)
         .groupBy("site")
         .agg(F.collect_list("key").alias("boilerplate"))
     )
@@ -41,14 +49,14 @@ def site_boilerplate(pages: DataFrame, max_ratio: float, min_pages: int) -> Data
 def drop_boilerplate(
     docs: DataFrame,
     max_ratio: float = 0.05,
-    min_pages: int = 5,
+    min_pages: int = 2,
     site_col: str = "source",
     text_col: str = "text",
 ) -> DataFrame:
     """``docs`` with boilerplate lines removed from ``text_col``, and ``dropped_lines`` with their number.
 
     A line is boilerplate of a site if it is on at least ``min_pages`` pages and
-    on more than ``max_ratio`` of them; copies within a page count once. Blank
+    surely on more than ``max_ratio`` of them; copies within a page count once. Blank
     lines always stay. Every row is kept, also when all its lines go; a null
     text stays null. Rows without a site form one site. Other columns are kept,
     and an existing ``dropped_lines`` is replaced.

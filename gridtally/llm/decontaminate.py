@@ -3,7 +3,8 @@
 An item of m characters may differ in up to ``edit_rate`` * m edits. Cut into
 one piece more than that, an item within the budget leaves at least one piece
 unchanged. One automaton finds all pieces in a single pass over each document,
-and a bit-parallel edit distance verifies the text around each hit.
+and a bit-parallel edit distance verifies the text around each hit. Short items
+would match by chance with an edit, so they must occur as whole words, unchanged.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -69,11 +71,12 @@ def item_pieces(item: str, edits: int) -> list[tuple[str, int]]:
 class BenchmarkSearch:
     """Finds normalised items in normalised texts."""
 
-    def __init__(self, items: list[tuple[int | None, str]], edit_rate: float):
+    def __init__(self, items: list[tuple[int | None, str]], edit_rate: float, min_chars: int):
         import ahocorasick
 
         self.items = items
-        self.edits = [int(edit_rate * len(text)) for _, text in items]
+        self.min_chars = min_chars
+        self.edits = [int(edit_rate * len(text)) if len(text) >= min_chars else 0 for _, text in items]
         pieces: dict[str, list[tuple[int, int]]] = defaultdict(list)
         for k, (_, text) in enumerate(items):
             for piece, offset in item_pieces(text, self.edits[k]):
@@ -86,8 +89,14 @@ class BenchmarkSearch:
     def find(self, text: str) -> list[tuple[int | None, int, int]]:
         """Item id, edits and end of the best match of each item that ``text`` has within its budget."""
         windows: dict[int, list[list[int]]] = defaultdict(list)
+        short: dict[int, int] = {}
         for last, (size, places) in self.automaton.iter(text):
             for k, offset in places:
+                if len(self.items[k][1]) < self.min_chars:
+                    around = text[last - size : last - size + 1] if last >= size else "", text[last + 1 : last + 2]
+                    if not "".join(around).strip():
+                        short.setdefault(k, last + 1)
+                    continue
                 start = last + 1 - size - offset - self.edits[k]
                 end = start + len(self.items[k][1]) + 2 * self.edits[k]
                 known = windows[k]
@@ -95,7 +104,7 @@ class BenchmarkSearch:
                     known[-1][1] = max(end, known[-1][1])
                 else:
                     known.append([start, end])
-        found = []
+        found = [(self.items[k][0], 0, end) for k, end in short.items()]
         for k, spans in windows.items():
             item_id, item = self.items[k]
             best = min(
@@ -106,6 +115,17 @@ class BenchmarkSearch:
         return found
 
 
+def benchmark_parts(benchmark: DataFrame) -> Iterator[list[tuple[int | None, str]]]:
+    """The distinct items with a text, normalised, in parts of about ``CHARS_PER_PASS`` characters."""
+    items = benchmark.select("item_id", "text").where("text is not null").distinct()
+    total = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    parts = max(1, -(-total // CHARS_PER_PASS))
+    for part in range(parts):
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
+        texts = {(r["item_id"], normalised(r["text"])) for r in rows}
+        yield sorted((x for x in texts if x[1]), key=lambda x: x[1])
+
+
 def contaminated(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -118,31 +138,27 @@ def contaminated(
 
     Texts are compared in lower case, without punctuation and with single
     spaces; ``end`` is where the best match ends in that form. ``benchmark`` has ``item_id`` and
-    ``text``. Items shorter than ``min_chars`` or without a text are too
-    unspecific and are left out; a repeated item is searched once, and an item
-    without an id is found with a null ``item_id``. Null texts contain nothing,
-    repeated rows of ``docs`` give repeated pairs, and an empty table on either
-    side gives an empty result.
+    ``text``. Items shorter than ``min_chars`` must occur unchanged, as whole
+    words. Items without a word are in no document; a repeated item is searched
+    once, and an item without an id is found with a null ``item_id``. Null texts
+    contain nothing, repeated rows of ``docs`` give repeated pairs, and an empty
+    table on either side gives an empty result.
 
     The benchmark is sent to the tasks in parts of about ``CHARS_PER_PASS``
     characters, with one pass over ``docs`` for each part, so its size is not
     limited by a task's memory.
     """
     spark = docs.sparkSession
-    items = benchmark.select("item_id", "text").where(F.length("text") >= min_chars)
-    total = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    parts = max(1, -(-total // CHARS_PER_PASS))
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     ids = docs.schema["doc_id"].dataType.simpleString()
     item_ids = benchmark.schema["item_id"].dataType.simpleString()
+    item_type = pa.string() if item_ids == "string" else pa.int32() if item_ids == "int" else pa.int64()
 
-    def one_pass(part: int) -> DataFrame:
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
-        texts = {(r["item_id"], normalised(r["text"])) for r in rows}
-        searched = spark.sparkContext.broadcast(sorted((x for x in texts if len(x[1]) >= min_chars), key=lambda x: x[1]))
+    def one_pass(part: list[tuple[int | None, str]]) -> DataFrame:
+        searched = spark.sparkContext.broadcast(part)
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            search = BenchmarkSearch(searched.value, edit_rate) if searched.value else None
+            search = BenchmarkSearch(searched.value, edit_rate, min_chars) if searched.value else None
             for batch in batches:
                 found = [
                     (row, *match)
@@ -163,14 +179,31 @@ def contaminated(
 
         return docs.mapInArrow(run, f"doc_id {ids}, item_id {item_ids}, edits int, end bigint")
 
-    item_type = pa.string() if item_ids == "string" else pa.int32() if item_ids == "int" else pa.int64()
-    found = one_pass(0)
-    for part in range(1, parts):
-        found = found.unionAll(one_pass(part))
-    return found
+    return reduce(DataFrame.unionAll, map(one_pass, benchmark_parts(benchmark)))
 
 
-def clean_documents(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The rows of ``docs`` that contain no benchmark item, with all their columns. Rows without an id stay."""
-    found = contaminated(docs, benchmark, id_col=id_col, **options).select(F.col("doc_id").alias(id_col)).distinct()
-    return docs.join(found, id_col, "left_anti")
+def clean_documents(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    edit_rate: float = EDIT_RATE,
+    min_chars: int = MIN_CHARS,
+    text_col: str = "text",
+) -> DataFrame:
+    """The rows of ``docs`` that contain no benchmark item, with all their columns.
+
+    Items are found as in ``contaminated``. Each row is judged by its own text,
+    whatever its id, so rows without an id or with a repeated one are safe.
+    Null texts stay.
+    """
+    place = docs.columns.index(text_col)
+    for part in benchmark_parts(benchmark):
+        searched = docs.sparkSession.sparkContext.broadcast(part)
+
+        def run(batches: Iterable[pa.RecordBatch], searched=searched) -> Iterator[pa.RecordBatch]:
+            search = BenchmarkSearch(searched.value, edit_rate, min_chars) if searched.value else None
+            for batch in batches:
+                texts = batch.column(place).to_pylist() if search else [None] * batch.num_rows
+                yield batch.filter(pa.array([not (t and search.find(normalised(t))) for t in texts], pa.bool_()))
+
+        docs = docs.mapInArrow(run, docs.schema)
+    return docs

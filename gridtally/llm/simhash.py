@@ -6,7 +6,8 @@ most ``max_bits`` bits.
 
 Fingerprints are cut into ``max_bits + 3`` blocks of bits. A linked pair agrees
 on at least three whole blocks, so it meets in the bucket of those three blocks.
-Copies collapse to one fingerprint first. In each bucket a search from
+Copies collapse to one fingerprint first, and large buckets are cut further by
+the bits in which they still differ. In each bucket a search from
 fingerprint to fingerprint verifies the bit distance and returns only the
 links that join a group together, never all pairs of it.
 """
@@ -22,9 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.llm.components import components
+from gridtally.session import work_path
 
 SHARED_BLOCKS = 3
 SHINGLES_AT_ONCE = 100_000
+SEARCHED_AT_ONCE = 2_000
 
 
 def fingerprint(text: bytes | None, words: int) -> int:
@@ -94,7 +97,29 @@ def group_links(prints: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
     return links
 
 
-def _bucket_links(max_bits: int):
+def bucket_links(prints: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
+    """Like ``group_links``, for buckets of any size.
+
+    The bits in which a large bucket differs are cut into one block more than
+    ``max_bits``, so a linked pair agrees on a whole block and meets again in a
+    smaller bucket.
+    """
+    if len(prints) <= SEARCHED_AT_ONCE:
+        return group_links(prints, max_bits)
+    differing = int(np.bitwise_or.reduce(prints ^ prints[0])) % 2**64
+    bits = [1 << k for k in range(64) if differing >> k & 1]
+    links = []
+    for block in range(max_bits + 1):
+        mask = np.array([sum(bits[block :: max_bits + 1])], dtype=np.uint64).view(np.int64)[0]
+        keys = prints & mask
+        order = np.argsort(keys, kind="stable")
+        for part in np.split(prints[order], np.flatnonzero(np.diff(keys[order])) + 1):
+            if len(part) > 1:
+                links += bucket_links(part, max_bits)
+    return links
+
+
+def _links_of_sorted(max_bits: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Expects rows sorted by mask and key; a bucket may continue in the next batch."""
         rest = np.empty((3, 0), dtype=np.int64)
@@ -115,7 +140,7 @@ def _bucket_links(max_bits: int):
         two = two[bit_distance(prints[two], prints[two + 1]) <= max_bits]
         links = list(zip(prints[two].tolist(), prints[two + 1].tolist()))
         for k in np.flatnonzero(sizes > 2):
-            links += group_links(prints[starts[k] : starts[k + 1]], max_bits)
+            links += bucket_links(prints[starts[k] : starts[k + 1]], max_bits)
         a, b = zip(*links) if links else ((), ())
         return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
@@ -135,7 +160,7 @@ def simhash_links(prints: DataFrame, max_bits: int) -> DataFrame:
     return (
         buckets.repartition(partitions, "mask", "key")
         .sortWithinPartitions("mask", "key")
-        .mapInArrow(_bucket_links(max_bits), "a bigint, b bigint")
+        .mapInArrow(_links_of_sorted(max_bits), "a bigint, b bigint")
         .distinct()
     )
 
@@ -152,8 +177,6 @@ def near_duplicates(
     id), and an empty table gives an empty result. Other columns are kept;
     columns of ``docs`` with the added names are replaced.
     """
-    from gridtally.session import work_path
-
     spark = docs.sparkSession
     path = work_path(spark, "simhash")
     with_fingerprints(docs.drop("component_id"), words, text_col).write.parquet(path)
@@ -166,3 +189,23 @@ def near_duplicates(
     )
     smallest = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
     return rows.join(groups.join(smallest, "component").select("simhash", "component_id"), "simhash")
+
+
+def first_of_groups(
+    docs: DataFrame, words: int = 4, max_bits: int = 4, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """One row of each near-duplicate group of ``docs``, with all its columns.
+
+    The row with the smallest id stays, one without an id only if no row of its
+    group has any. Rows are told apart by a number of their own: of repeated
+    rows one stays, and different texts that share an id are judged one by one.
+    Texts without words are copies of one another.
+    """
+    path = work_path(docs.sparkSession, "numbered")
+    docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")).write.parquet(path)
+    numbered = docs.sparkSession.read.parquet(path)
+    texts = numbered.select("number", F.col("row")[id_col].alias("id"), F.col("row")[text_col].alias("text"))
+    groups = near_duplicates(texts, words, max_bits, id_col="number")
+    order = F.struct(F.col("id").isNull().alias("unnamed"), "id", "number")
+    first = groups.groupBy("component_id").agg(F.min(order).alias("first"))
+    return numbered.join(first.select("first.number"), "number", "left_semi").select("row.*")

@@ -178,6 +178,38 @@ def test_bucket_links_keep_chains_and_dense_groups_together():
     assert groups == slow_groups(prints, 4)
 
 
+def test_large_buckets_are_searched_in_parts(monkeypatch):
+    rnd = random.Random(12)
+    prints = [rnd.getrandbits(36) for _ in range(150)]
+    prints += [p ^ sum({1 << rnd.randrange(36) for _ in range(rnd.randrange(1, 6))}) for p in prints]
+    prints = sorted(set(prints))
+    monkeypatch.setattr(simhash, "SEARCHED_AT_ONCE", 10)
+    links = simhash.bucket_links(np.array(prints, dtype=np.int64), 4)
+    assert all((a ^ b).bit_count() <= 4 for a, b in links)
+    groups = list(range(len(prints)))
+    for a, b in ((prints.index(a), prints.index(b)) for a, b in links):
+        low, high = sorted((groups[a], groups[b]))
+        groups = [low if g == high else g for g in groups]
+    assert groups == slow_groups(prints, 4)
+
+
+def test_a_bucket_of_many_different_fingerprints():
+    rnd = np.random.default_rng(5)
+    prints = np.unique(rnd.integers(0, 2**37, 100_000))
+    near = prints[:50] ^ 0b1011
+    links = simhash.bucket_links(np.unique(np.concatenate([prints, near])), 4)
+    assert {(min(a, b), max(a, b)) for a, b in zip(prints[:50].tolist(), near.tolist())} <= {(min(x), max(x)) for x in links}
+
+
+def test_one_row_of_each_group_stays(spark, empty):
+    rnd = random.Random(3)
+    first, other, third = (prose(rnd, 80) for _ in range(3))
+    rows = [(4, first), (2, first), (2, other), (2, other), (None, third), (None, third), (None, other), (7, None), (6, " ")]
+    found = simhash.first_of_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, found), key=str) == sorted([(2, first), (2, other), (None, third), (6, " ")], key=str)
+    assert simhash.first_of_groups(empty).columns == empty.columns and simhash.first_of_groups(empty).count() == 0
+
+
 def test_passages_in_the_middle_of_lines(spark, docs, empty):
     shared = "Stone by stone the river moved. " * 3 + "Iron and gold lay under the paper house all winter long. " * 3
     rows = [(1, "Red lamp. " + shared + "Blue wind."), (2, f"Green tree here. {shared}Salt.\nSalt."), (3, "Salt. Blue wind."), (4, None)]
@@ -245,6 +277,52 @@ def test_boilerplate_is_relative_to_the_site(spark, empty):
     assert boilerplate.drop_boilerplate(empty).count() == 0
 
 
+def test_boilerplate_of_small_sites(spark):
+    rows = [(k, "small", f"menu\nown {k}") for k in range(4)] + [(k, f"single {k}", "menu\nown") for k in range(4, 9)]
+    rows += [(k, "large", f"own {k}" + "\nrare" * (k < 12)) for k in range(10, 110)]
+    found = boilerplate.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
+    left = {r["doc_id"]: r["text"] for r in found}
+    assert left == {k: f"own {k}" if site == "small" else text for k, site, text in rows}
+
+
+def test_boilerplate_against_counts_of_every_line(spark):
+    rnd = random.Random(10)
+    pages = [(k, rnd.choice("aab"), "\n".join(rnd.choice(WORDS)[: rnd.randrange(1, 6)] for _ in range(4))) for k in range(150)]
+    found = boilerplate.drop_boilerplate(spark.createDataFrame(pages, "doc_id long, source string, text string"), 0.1)
+    lists = {k: (site, text.split("\n")) for k, site, text in pages}
+    for r in found.collect():
+        site, lines = lists[r["doc_id"]]
+        own = [set(x) for s, x in lists.values() if s == site]
+        n = len(own)
+        kept = []
+        for line in lines:
+            p = sum(line in x for x in own) / n
+            # The smallest true ratio q from which p is at most 1.96 standard deviations away.
+            low = next(q for q in np.linspace(0, 1, 100_001) if p - q <= 1.96 * (q * (1 - q) / n) ** 0.5 or q >= p)
+            if low <= 0.1 or p * n < 2:
+                kept.append(line)
+        assert r["text"] == "\n".join(kept)
+
+
+def test_benchmark_search_against_every_item():
+    rnd = random.Random(11)
+    items = [(k, prose(rnd, rnd.choice((1, 3, 6, 15, 30)))) for k in range(60)]
+    search = decontaminate.BenchmarkSearch(items, 0.05, 40)
+    for _ in range(60):
+        item = list(rnd.choice(items)[1])
+        for _ in range(rnd.randrange(0, 9)):
+            at = rnd.randrange(len(item))
+            item[at : at + 1] = rnd.choice(["", "q", item[at] + "q"])
+        text = decontaminate.normalised(f"{prose(rnd, 5)} {''.join(item)} {prose(rnd, 5)}")
+        expected = set()
+        for k, whole in items:
+            if len(whole) < 40:
+                expected |= {(k, 0)} if f" {whole} " in f" {text} " else set()
+            elif (edits := slow_match(whole, text)[0]) <= int(0.05 * len(whole)):
+                expected.add((k, edits))
+        assert {(k, edits) for k, edits, _ in search.find(text)} == expected
+
+
 def slow_match(item: str, text: str) -> tuple[int, int]:
     row = [0] * (len(text) + 1)
     for k, a in enumerate(item, 1):
@@ -261,7 +339,7 @@ def test_edit_distance_and_contamination(spark, docs, empty):
         item, text = ("".join(rnd.choice("abc") for _ in range(rnd.randrange(a, 20))) for a in (1, 0))
         assert decontaminate.best_match(item, text) == slow_match(item, text)
     item = "How many lamps does the blue house by the river have if every window has two of them?"
-    benchmark = spark.createDataFrame([(9, item), (9, item), (8, None), (7, "short")], "item_id long, text string")
+    benchmark = spark.createDataFrame([(9, item), (9, item), (8, None), (7, "short"), (6, "?!")], "item_id long, text string")
     texts = ["Stone. " + item.upper() + " Salt", "x " + item.replace("river", "rivers") + " y", item[:40], None, ""]
     corpus = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = decontaminate.contaminated(corpus, benchmark)
@@ -269,6 +347,9 @@ def test_edit_distance_and_contamination(spark, docs, empty):
     assert sorted(r["doc_id"] for r in decontaminate.clean_documents(corpus, benchmark).collect()) == [2, 3, 4]
     assert decontaminate.contaminated(corpus, benchmark.limit(0)).count() == decontaminate.contaminated(empty, benchmark).count() == 0
     assert decontaminate.contaminated(docs, benchmark).count() == 0
+    short = spark.createDataFrame([(1, "A short one."), (2, "no shortage"), (3, "short"), (None, "Short!")], "doc_id long, text string")
+    assert {(r["doc_id"], r["end"]) for r in decontaminate.contaminated(short, benchmark).collect()} == {(1, 7), (3, 5), (None, 5)}
+    assert [r["doc_id"] for r in decontaminate.clean_documents(short, benchmark).collect()] == [2]
     unnamed = spark.createDataFrame([(None, item), (9, item)], "item_id long, text string")
     assert {(r["doc_id"], r["item_id"]) for r in decontaminate.contaminated(corpus, unnamed).collect()} == {(0, None), (0, 9), (1, None), (1, 9)}
     assert sorted(r["doc_id"] for r in decontaminate.clean_documents(corpus, unnamed.where("item_id is null")).collect()) == [2, 3, 4]
