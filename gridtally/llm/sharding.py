@@ -33,7 +33,6 @@ def _offsets(counts: DataFrame, block: str, within: list[str]) -> DataFrame:
 def interleaved_shards(
     docs: DataFrame,
     shards: int,
-    id_col: str = "doc_id",
     source_col: str = "source",
     seed: int = 17,
     block_rows: int = BLOCK_ROWS,
@@ -44,23 +43,28 @@ def interleaved_shards(
     replaced. Only the columns given travel through the shuffles, so pass the
     text along only if the shards are to be written.
 
-    Rows without a source form one source. Rows that repeat an id each get a
-    slot; which of two fully equal rows comes first does not matter. Fewer
+    The order within a source is by a seeded hash of the whole row (columns that
+    hold maps aside), so rows without an id, or with one that others have too,
+    are spread like all others and keep their place when a lost task is
+    repeated. Which of two fully equal rows comes first does not matter. Rows
+    without a source form one source. Fewer
     rows than shards leave some shards empty, and an empty table gives an
     empty result.
     """
     docs = docs.drop("shard", "slot")
     rows = docs.count()
     blocks = max(1, -(-rows // block_rows))
-    order = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col)), 1)
+    whole_row = [F.col(f"`{c}`") for c, kind in docs.dtypes if "map<" not in kind]
+    order = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *whole_row), 1)
     keyed = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
         F.coalesce(F.col(source_col).cast("string"), F.lit("\0")).alias("stratum"),
         order.alias("order"),
+        F.xxhash64(F.lit(seed + 1), *whole_row).alias("tie"),
     ).withColumn("block", F.least(F.floor(F.col("order") / F.lit(float(2**63)) * blocks), F.lit(blocks - 1)))
 
     counts = _offsets(keyed.groupBy("stratum", "block").count(), "block", ["stratum"])
-    in_block = Window.partitionBy("stratum", "block").orderBy("order", F.col("row")[id_col])
+    in_block = Window.partitionBy("stratum", "block").orderBy("order", "tie")
     ranked = (
         keyed.join(counts, ["stratum", "block"])
         .withColumn("rank", F.row_number().over(in_block) + F.col("before"))

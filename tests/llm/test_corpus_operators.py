@@ -70,17 +70,43 @@ def test_shards_share_the_mixture(docs, empty):
     assert sharding.interleaved_shards(empty, 4).count() == 0
 
 
+def test_shards_follow_the_fractional_ranks(spark):
+    rnd = random.Random(13)
+    rows = [(rnd.choice([None, 1, k]), rnd.choice("aaaab"), k) for k in range(300)]
+    table = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    found = sharding.interleaved_shards(table, 7, block_rows=20).orderBy("shard", "slot").collect()
+    ranks, fractions = {"a": 0, "b": 0}, []
+    for r in found:
+        ranks[r["source"]] += 1
+        fractions.append((ranks[r["source"]] - 0.5) / sum(source == r["source"] for _, source, _ in rows))
+    assert fractions == sorted(fractions) and sorted(r["size"] for r in found) == list(range(300))
+    moved = sharding.interleaved_shards(table.repartition(5, "size"), 7, block_rows=20).orderBy("shard", "slot").collect()
+    assert moved == found
+    assert [r["size"] for r in found if r["source"] == "a"] != [k for _, source, k in rows if source == "a"]
+
+
+def slow_host_and_path(url: str | None) -> tuple[str, str]:
+    _, mark, rest = (url or "").partition("://")
+    before_query = min((rest.find(c) for c in "?#" if c in rest), default=len(rest))
+    rest = rest[:before_query]
+    slash = rest.find("/") if "/" in rest else len(rest)
+    host = "".join(c.lower() if "A" <= c <= "Z" else c for c in rest[:slash])
+    return (host, rest[slash:]) if mark else ("", "")
+
+
 def test_url_rules_against_every_rule(spark):
     rnd = random.Random(3)
     hosts = ["net", "a.net", "b.a.net", "xa.net", "org", "A.org", ""]
     paths = ["", "/", "/en", "/en/", "/en/x", "/de"]
     rules = {(rnd.choice(hosts).lower(), rnd.choice(paths)): rnd.choice(["allow", "block"]) for _ in range(9)}
     urls = [f"http://{h}{p}{q}" for h in hosts for p in paths for q in ("", "?a=/b", "#c")] * 2 + [None, "", "a.net/en/"]
+    urls += ["x://É.Net/a\nb?c", "://a.net", "http://a.net#/en/", "http://u://a.net/", "http:///en/", "http://a.net?x://b.net/en"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     table = spark.createDataFrame([(*k, v) for k, v in rules.items()] + [(None, "/", "block")], "host string, path string, verdict string")
     found = url_rules.judge_urls(pages, table, ranges=5).collect()
     assert len(found) == len(urls)
     for r in found:
+        assert (r["host"], r["path"]) == slow_host_and_path(urls[r["page_id"]])
         fits = [
             (len(h + p), len(h), h + p, v)
             for (h, p), v in rules.items()
