@@ -10,10 +10,10 @@ position of a document in the whole id sequence follows from the files' totals.
 
 from __future__ import annotations
 
+import json
 import zlib
 from collections.abc import Callable, Iterable, Iterator
-from itertools import accumulate
-from struct import pack
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridtally.llm.bpe import id_lists
-from gridtally.llm.words import WordEncoder, text_slices
+from gridtally.llm.words import SPLIT_PATTERN, text_slices
 
 CHARS_PER_FILE = 64_000_000
 PARQUET_OPTIONS = {
@@ -44,19 +44,36 @@ def byte_alphabet() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(0x100 + k) for k, b in enumerate(others)}
 
 
-def library_encoder(tokenizer_json: str) -> Callable[[list[bytes]], list[bytes]]:
-    """Encodes pattern matches with the merges of a tokenizer file."""
-    from tokenizers import Tokenizer
+def library_encoder(tokenizer_json: str) -> Callable[[str], bytes]:
+    """Encodes a text with a tokenizer file, as little-endian unsigned 32-bit ids.
 
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenize, alphabet = tokenizer.model.tokenize, byte_alphabet()
+    The merges of the file run in tiktoken, which gives the same ids as the tokenizers
+    library in a third of the time. It refuses texts with very long runs of white
+    space, which the tokenizers library then encodes.
+    """
+    import tiktoken
+    from tokenizers import Tokenizer
 
-    def encode(pieces: list[bytes]) -> list[bytes]:
-        # All pieces change alphabet in one call; a byte becomes one character.
-        written = b"".join(pieces).decode("latin-1").translate(alphabet)
-        ends = list(accumulate(map(len, pieces)))
-        found = ([token.id for token in tokenize(written[a:b])] for a, b in zip([0, *ends], ends))
-        return [pack(f"<{len(ids)}I", *ids) for ids in found]
+    @cache
+    def library() -> Tokenizer:
+        tokenizer = Tokenizer.from_str(tokenizer_json)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
+    model = json.loads(tokenizer_json)["model"]
+    alphabet = byte_alphabet()
+    tokens = [*alphabet.values(), *("".join(pair).replace(" ", "") for pair in model["merges"])]
+    tokens = list(dict.fromkeys(tokens))
+    ids = np.array([model["vocab"][token] for token in tokens], dtype="<u4")
+    value = {character: byte for byte, character in alphabet.items()}
+    ranks = {bytes(map(value.__getitem__, token)): rank for rank, token in enumerate(tokens)}
+    fast = tiktoken.Encoding("merges", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(text: str) -> bytes:
+        try:
+            return ids[fast.encode_to_numpy(text, disallowed_special=())].tobytes()
+        except ValueError:
+            return np.array(library().encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     return encode
 
@@ -85,12 +102,12 @@ def write_token_files(
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(library_encoder(tokenizer_json.value))
+        encode = library_encoder(tokenizer_json.value)
         offset = 0
         for batch in batches:
             at = 0
             for texts in text_slices(batch.column("text")):
-                encoded = [ids + end for ids in encoder.encode(texts)]
+                encoded = [encode(text) + end for text in texts]
                 counts = np.array([len(ids) // 4 for ids in encoded])
                 before = offset + np.cumsum(counts) - counts
                 offset += int(counts.sum())

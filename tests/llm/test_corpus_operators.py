@@ -155,6 +155,19 @@ def test_token_files_equal_the_library(spark, docs, empty, texts, scratch):
     assert token_files.read_token_positions(spark, f"{scratch}/none").count() == 0
 
 
+def test_token_ids_of_unusual_texts():
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        tokenizer_json = f.read()
+    library = Tokenizer.from_str(tokenizer_json)
+    library.encode_special_tokens = True
+    encode = token_files.library_encoder(tokenizer_json)
+    scripts = [f"a{chr(c)}a 1{chr(c)}1 .{chr(c)}  {chr(c)}{chr(c)}\n" for c in range(0, 0xD800, 7)]
+    for text in ["\n" * 1_000_000, " " * 1_000_000 + "a", "x" * 100_000, "<|endoftext|>", "", *scripts]:
+        assert encode(text) == np.array(library.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+
 def slow_fingerprint(text: str | None) -> int:
     words = [w for w in re.split(r"[\x20\x09-\x0D]+", (text or "").lower()) if w]
     hashes = [xxhash.xxh64_intdigest(" ".join(words[k : k + 4]), 42) for k in range(max(1, len(words) - 3))] if words else []
