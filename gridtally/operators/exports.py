@@ -12,7 +12,7 @@ allows and otherwise shuffles with adaptive skew handling.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.functions import epoch_slot, parse_decimal, parse_iso_offset_time
@@ -221,28 +221,19 @@ def chronological_positions(typed: DataFrame, bucket_seconds: int = 86_400) -> D
     """1-based rank of each row by (timestamp, line_no) within its path.
 
     A plain window over the whole path would put every row of a file in one
-    task. Instead rows are bucketed by time: bucket sizes are counted (a small
-    aggregate), turned into per-path offsets, and each row's position is its
-    bucket's offset plus its rank inside the bucket.
+    task. Instead rows are bucketed by time, and each row's position is its rank
+    inside the bucket plus the rows of earlier buckets. Bucket sizes and ranks come
+    from the same shuffled rows, so the exports are parsed once.
     """
-    from pyspark.sql import Window
-
-    rows = typed.select("path", "line_no", "timestamp").withColumn(
-        "_bucket", epoch_slot(F.col("timestamp"), bucket_seconds)
-    )
-    sizes = rows.groupBy("path", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_n").over(
-                Window.partitionBy("path").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).drop("_n")
-    ranked = rows.withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("path", "_bucket").orderBy("timestamp", "line_no"))
-    )
-    return ranked.join(offsets, ["path", "_bucket"]).select(
+    rows = typed.select("path", "line_no", "timestamp", epoch_slot(F.col("timestamp"), bucket_seconds).alias("_bucket"))
+    rows = rows.repartition("path", "_bucket")
+    # Both sides read the same columns, and the left join adds no filter to one of them,
+    # so Spark shuffles the rows once.
+    sizes = rows.groupBy("path", "_bucket").agg(F.count("line_no").alias("_n"), F.min("timestamp").alias("_first"))
+    earlier = Window.partitionBy("path").orderBy("_first").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("path", "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    rank = F.row_number().over(Window.partitionBy("path", "_bucket").orderBy("timestamp", "line_no"))
+    ranked = rows.withColumn("_rank", rank).join(offsets, ["path", "_bucket"], "left")
+    return ranked.select(
         "path", "line_no", "timestamp", (F.col("_offset") + F.col("_rank")).cast("long").alias("position")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gridtally.operators import history as hist
 from gridtally.operators.merge import merge_latest, read_merged
-from gridtally.plans import averages, history
+from gridtally.plans import averages, exports, history
 
 
 def _plan(df) -> str:
@@ -34,6 +34,13 @@ def test_history_slice_reads_only_partitions_in_range(spark, small_tables, scrat
     assert full.where(F.col("building_id").isin(1, 7) & F.col("reading_date").between("2017-11-25", "2017-11-26")).count() == len(rows)
 
 
+def test_ranking_parses_the_exports_once(spark, small_tables):
+    ranked = exports.sort_chronologically(spark, small_tables)
+    assert ranked.collect()
+    plan = _plan(ranked).split("Initial Plan")[0]
+    assert plan.count("FileScan") == 2  # the rows and the headers
+
+
 def _readings(spark, rows):
     return spark.createDataFrame(
         rows, "message_id string, publish_time timestamp, timestamp timestamp, building_id long, values array<double>"
