@@ -134,3 +134,18 @@ def test_tumbling_panes_early_on_time_and_late(spark, scratch):
         for r in spark.read.parquet(f"{scratch}/out").where(F.col("window_start") == dt.datetime(2024, 1, 1, 0, 0)).collect()
     )
     assert got == [(0, 0, "EARLY", 2), (0, 1, "ON_TIME", 3), (0, 2, "LATE", 7)]
+
+
+def test_one_pane_state_holds_all_windows_of_a_building_and_week(spark, scratch):
+    # Made-up readings: 40 hourly windows of each of two buildings, within one week.
+    t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    times = [dt.datetime(2024, 1, 1) + dt.timedelta(minutes=20 * i) for i in range(120)]
+    rows = [(f"{b}-{t}", t0, bytearray(f"{t:%Y-%m-%d %H:%M:%S}.000000,{b},10.0".encode())) for b in (1, 2) for t in times]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{scratch}/feed")
+    panes = tumbling_panes(avg.main_meter_values(stream_topic(spark, f"{scratch}/feed")))
+    writer = panes.writeStream.format("parquet").option("path", f"{scratch}/out").option("checkpointLocation", f"{scratch}/ck")
+    q = writer.trigger(availableNow=True).start()
+    q.awaitTermination()
+    assert q.recentProgress[0]["stateOperators"][0]["numRowsTotal"] == 2
+    early = spark.read.parquet(f"{scratch}/out").where("pane = 'EARLY'")
+    assert early.count() == 80 and early.where("readings = 3 and mean = 10").count() == 80
