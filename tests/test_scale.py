@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from gridtally.operators import averages as avg
 from gridtally.operators import messages as msg
+from gridtally.operators.history import write_history
 from gridtally.operators.joins import join_dimension
 from gridtally.sources.tables import MESSAGE_SCHEMA, read_layouts, read_messages, spread_scan
 
@@ -51,3 +53,19 @@ def test_hot_building_keeps_every_reading(spark):
     assert total == 2 * len(rows)
     hot = sum(r["readings"] for r in means if r["building_id"] == 7)
     assert hot == 2 * sum(1 for i in range(6000) if i % 3)
+
+
+def test_a_large_load_writes_one_file_per_building_and_date(spark, scratch):
+    minutes = F.timestamp_seconds(F.lit(1_704_067_200) + F.col("id") * 60)
+    values = F.array(F.rand(1), F.rand(2)).alias("values")
+    readings = spark.range(0, 40_000, numPartitions=8).select(minutes.alias("timestamp"), values, (F.col("id") % 3).alias("building_id"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "16k")  # makes this load a large one
+    try:
+        write_history(readings, f"{scratch}/history")
+    finally:
+        spark.conf.set(size, before)
+    folders = [path.parent for path in Path(scratch).rglob("*.parquet")]
+    assert len(folders) == len(set(folders)) == 3 * 28
+    assert spark.read.parquet(f"{scratch}/history/loaded").count() == 40_000
