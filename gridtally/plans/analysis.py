@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridtally.operators import exports as ex
 from gridtally.operators import regression, reports, series
 from gridtally.operators.averages import main_meter_values
-from gridtally.operators.history import latest_per_slot, read_history
+from gridtally.operators.history import BY_DATE, latest_per_slot, read_history
 from gridtally.operators.messages import layout_meters
 from gridtally.plans.archives import BACKFILL_HISTORY_FROM_EXPORT_SQL, backfill_from_exports
 from gridtally.plans.exports import ACCEPTED_METERS_SQL, SPLIT_BY_BUILDING_SQL
@@ -60,10 +60,14 @@ def energy_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _both_histories(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
-    """History tables of the feed and of the exports."""
+    """History tables of the feed and of the exports.
+
+    Both are read whole, so they have a folder per date and none per building.
+    """
     root = work_path(spark, name)
-    load_history(spark, folder, f"{root}/live")
-    backfill_from_exports(spark, read_export_lines(spark, folder), read_layouts(spark, folder), f"{root}/exported")
+    load_history(spark, folder, f"{root}/live", partition_by=BY_DATE)
+    lines, layouts = read_export_lines(spark, folder), read_layouts(spark, folder)
+    backfill_from_exports(spark, lines, layouts, f"{root}/exported", BY_DATE)
     return f"{root}/live", f"{root}/exported"
 
 

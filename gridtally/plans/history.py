@@ -16,9 +16,15 @@ from gridtally.sources.tables import read_layouts
 DEFAULT_SLICE = ("2017-11-25", "2017-11-27")
 
 
-def load_history(spark: SparkSession, folder: str, history_path: str, max_records_per_file: int | None = None) -> str:
+def load_history(
+    spark: SparkSession,
+    folder: str,
+    history_path: str,
+    max_records_per_file: int | None = None,
+    partition_by: tuple[str, ...] = hist.HISTORY_PARTITIONS,
+) -> str:
     """Append the conformed feed to a history table at ``history_path``."""
-    hist.write_history(conformed(spark, folder), history_path, max_records_per_file=max_records_per_file)
+    hist.write_history(conformed(spark, folder), history_path, partition_by, max_records_per_file)
     return history_path
 
 

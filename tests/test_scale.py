@@ -11,6 +11,7 @@ from gridtally.operators import averages as avg
 from gridtally.operators import messages as msg
 from gridtally.operators.history import write_history
 from gridtally.operators.joins import join_dimension
+from gridtally.plans import analysis
 from gridtally.sources.tables import MESSAGE_SCHEMA, read_layouts, read_messages, spread_scan
 
 
@@ -69,3 +70,11 @@ def test_a_large_load_writes_one_file_per_building_and_date(spark, scratch):
     folders = [path.parent for path in Path(scratch).rglob("*.parquet")]
     assert len(folders) == len(set(folders)) == 3 * 28
     assert spark.read.parquet(f"{scratch}/history/loaded").count() == 40_000
+
+
+def test_histories_that_are_read_whole_have_no_folder_per_building(spark, small_tables):
+    paths = analysis._both_histories(spark, small_tables, "whole")
+    for path in paths:
+        folders = {part.parent.name for part in Path(path.removeprefix("file:"), "loaded").rglob("*.parquet")}
+        assert folders and all(name.startswith("reading_date=") for name in folders)
+        assert not list(Path(path.removeprefix("file:")).rglob("building_id=*"))
