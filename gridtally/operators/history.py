@@ -70,7 +70,9 @@ def write_history(
     Small folders are what a load costs most, so none gets more files than it needs.
     ``max_records_per_file`` caps file sizes and never changes the rows.
     """
-    rows = spread_by_folder(history_rows(readings))
+    rows = history_rows(readings)
+    # A date's folder takes few files of a good size, and a very large date is shared out.
+    rows = spread_by_folder(rows) if "building_id" in partition_by else rows.hint("rebalance", *partition_by)
     writer = rows.write.mode("append").partitionBy(*partition_by)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridtally.operators import averages as avg
 from gridtally.operators import messages as msg
-from gridtally.operators.history import write_history
+from gridtally.operators.history import BY_DATE, write_history
 from gridtally.operators.joins import join_dimension
 from gridtally.plans import analysis
 from gridtally.sources.tables import MESSAGE_SCHEMA, read_layouts, read_messages, spread_scan
@@ -78,3 +78,12 @@ def test_histories_that_are_read_whole_have_no_folder_per_building(spark, small_
         folders = {part.parent.name for part in Path(path.removeprefix("file:"), "loaded").rglob("*.parquet")}
         assert folders and all(name.startswith("reading_date=") for name in folders)
         assert not list(Path(path.removeprefix("file:")).rglob("building_id=*"))
+
+
+def test_a_history_by_date_has_few_files_whatever_the_fleet(spark, scratch):
+    hours = F.timestamp_seconds(F.lit(1_704_067_200) + (F.col("id") % 240) * 3600)
+    building = F.floor(F.col("id") / 240).cast("long").alias("building_id")
+    readings = spark.range(0, 24_000, numPartitions=8).select(hours.alias("timestamp"), F.array(F.rand(1)).alias("values"), building)
+    write_history(readings, f"{scratch}/history", BY_DATE)
+    assert len(list(Path(scratch).rglob("*.parquet"))) == 10
+    assert spark.read.parquet(f"{scratch}/history/loaded").count() == 24_000
