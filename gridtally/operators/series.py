@@ -91,9 +91,8 @@ def filled_series(values: DataFrame) -> DataFrame:
 def deviations(values: DataFrame) -> DataFrame:
     """Each value with its difference from the meter's mean in the same quarter hour of the UTC day."""
     of_day = F.pmod(epoch_slot(F.col("timestamp"), SLOT_SECONDS), F.lit(DAY_SECONDS // SLOT_SECONDS))
-    slotted = values.withColumn("of_day", of_day)
-    usual = slotted.groupBy(*METER, "of_day").agg(F.avg("value").alias("usual"))
-    return slotted.join(usual, [*METER, "of_day"]).select(*METER, "timestamp", "value", (F.col("value") - F.col("usual")).alias("off"))
+    usual = F.avg("value").over(Window.partitionBy(*METER, "of_day"))
+    return values.withColumn("of_day", of_day).select(*METER, "timestamp", "value", (F.col("value") - usual).alias("off"))
 
 
 def level_shifts(off: DataFrame, same: float = 1e-6) -> DataFrame:
@@ -103,38 +102,52 @@ def level_shifts(off: DataFrame, same: float = 1e-6) -> DataFrame:
     changes, so the change is where it is farthest from zero. Sums within the share ``same``
     of the largest count as equal, and the earliest wins; meters whose sum never exceeds
     that share of their values are absent. Running sums are taken by day and start from
-    those of all earlier days.
+    those of all earlier days. The highest and lowest sums of each day tell which day has the
+    change, and only that day is searched for its time.
     """
-    rows = off.withColumn("day", epoch_slot(F.col("timestamp"), DAY_SECONDS))
-    days = rows.groupBy(*METER, "day").agg(F.sum("off").alias("off"), F.count("off").alias("n"))
-    earlier = Window.partitionBy(*METER).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    before = days.select(
-        *METER,
-        "day",
+    by_day = [*METER, "day"]
+    rows = off.select(*METER, "timestamp", "off", epoch_slot(F.col("timestamp"), DAY_SECONDS).alias("day"))
+    # Both uses of the running sums need just these rows, so Spark shuffles them once. The join below
+    # would otherwise add these conditions to one of the two.
+    rows = rows.where("building_id IS NOT NULL AND meter IS NOT NULL AND day IS NOT NULL")
+    so_far = Window.partitionBy(*by_day).orderBy("timestamp").rowsBetween(Window.unboundedPreceding, 0)
+    running = rows.withColumn("off_today", F.sum("off").over(so_far)).withColumn("n_today", F.count("off").over(so_far))
+
+    days = running.groupBy(*by_day).agg(
+        F.max("off_today").alias("high"), F.min("off_today").alias("low"), F.sum("off").alias("off"), F.count("off").alias("n")
+    )
+    meter = Window.partitionBy(*METER)
+    earlier = meter.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    placed = days.select(
+        *by_day,
+        "high",
+        "low",
         F.coalesce(F.sum("off").over(earlier), F.lit(0.0)).alias("off_before"),
         F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("n_before"),
+        F.sum("off").over(meter).alias("off_all"),
+        F.sum("n").over(meter).alias("n_all"),
     )
-    so_far = Window.partitionBy(*METER, "day").orderBy("timestamp").rowsBetween(Window.unboundedPreceding, 0)
-    running = (
-        rows.withColumn("off_today", F.sum("off").over(so_far))
-        .withColumn("n_today", F.count("off").over(so_far))
-        .join(before, [*METER, "day"])
-        .select(
-            *METER,
-            "timestamp",
-            "value",
-            (F.col("off_before") + F.col("off_today")).alias("total"),
-            (F.col("n_before") + F.col("n_today")).alias("n"),
-        )
+    farthest = F.greatest(F.abs(F.col("off_before") + F.col("high")), F.abs(F.col("off_before") + F.col("low")))
+    reached = placed.withColumn("farthest", farthest).withColumn("largest", F.max("farthest").over(meter))
+    sizes = off.groupBy(*METER).agg(F.sum(F.abs("value")).alias("size"))
+    day = (
+        reached.where(F.col("farthest") >= F.col("largest") * (1 - same))
+        .groupBy(*METER)
+        .agg(F.min(F.struct("day", "off_before", "n_before", "off_all", "n_all", "largest")).alias("d"))
+        .join(sizes, METER)
+        .where(F.col("d.largest") > F.col("size") * same)
+        .select(*METER, "d.*")
     )
-    # The farthest point of each day is enough to find the day, but ties need its time.
-    largest = running.groupBy(*METER).agg(
-        F.max(F.abs("total")).alias("largest"),
-        F.sum(F.abs("value")).alias("size"),
-        F.max(F.struct("timestamp", "n", "total")).alias("end"),
+    sums = running.join(day, by_day).select(
+        *METER,
+        "timestamp",
+        (F.col("off_before") + F.col("off_today")).alias("total"),
+        (F.col("n_before") + F.col("n_today")).alias("n"),
+        "off_all",
+        "n_all",
+        "largest",
     )
-    changed = largest.where(F.col("largest") > F.col("size") * same)
-    turns = running.join(changed, METER).where(F.abs("total") >= F.col("largest") * (1 - same))
-    first = turns.groupBy(*METER).agg(F.min(F.struct("timestamp", "n", "total", "end")).alias("t"))
-    after = (F.col("t.end.total") - F.col("t.total")) / (F.col("t.end.n") - F.col("t.n"))
+    turns = sums.where(F.abs("total") >= F.col("largest") * (1 - same))
+    first = turns.groupBy(*METER).agg(F.min(F.struct("timestamp", "n", "total", "off_all", "n_all")).alias("t"))
+    after = (F.col("t.off_all") - F.col("t.total")) / (F.col("t.n_all") - F.col("t.n"))
     return first.select(*METER, F.col("t.timestamp").alias("shift_time"), (after - F.col("t.total") / F.col("t.n")).alias("change"))

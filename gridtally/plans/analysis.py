@@ -43,9 +43,8 @@ def filled_series(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
     """When each meter's usual level changed most, and by how much."""
-    root = work_path(spark, "level_shifts")
-    values = _stored(_meter_values(spark, folder), f"{root}/values")
-    return series.level_shifts(_stored(series.deviations(values), f"{root}/deviations"))
+    off = series.deviations(_meter_values(spark, folder))
+    return series.level_shifts(_stored(off, work_path(spark, "level_shifts")))
 
 
 def main_from_sub_meters(spark: SparkSession, folder: str) -> DataFrame:

@@ -66,6 +66,12 @@ def test_repeated_messages_are_found_in_any_order_of_arrival(spark, scratch):
     assert spark.read.parquet(f"{scratch}/out/pairs").count() == len(expected)
 
 
+def test_deviations_shuffle_the_values_once(spark):
+    values = spark.createDataFrame([(1, "Gen", START, 1.0)], "building_id long, meter string, timestamp timestamp, value double")
+    plan = series.deviations(values)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 def test_a_new_load_shows_as_a_level_shift(spark):
     rows = [(1, "Gen", at(15 * k), 100.0 + k % 96 + (50 if k >= 700 else 0)) for k in range(960)]
     rows += [(2, "Gen", at(15 * k), 100.0 + k % 96) for k in range(960)]
