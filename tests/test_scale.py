@@ -12,6 +12,7 @@ from gridtally.operators import messages as msg
 from gridtally.operators.history import BY_DATE, write_history
 from gridtally.operators.joins import join_dimension
 from gridtally.plans import analysis
+from gridtally.sources.archive import write_archive_lines
 from gridtally.sources.tables import MESSAGE_SCHEMA, read_layouts, read_messages, spread_scan
 
 
@@ -87,3 +88,16 @@ def test_a_history_by_date_has_few_files_whatever_the_fleet(spark, scratch):
     write_history(readings, f"{scratch}/history", BY_DATE)
     assert len(list(Path(scratch).rglob("*.parquet"))) == 10
     assert spark.read.parquet(f"{scratch}/history/loaded").count() == 24_000
+
+
+def test_archive_lines_are_made_once(spark, scratch):
+    made = spark.sparkContext.accumulator(0)
+
+    def line(k):
+        made.add(1)
+        return f"line {k}"
+
+    value = F.udf(line, "string").asNondeterministic()("id").alias("value")
+    lines = spark.range(100).select(F.lit("a").alias("archive"), F.lit(1).alias("_order"), F.timestamp_seconds("id").alias("timestamp"), value)
+    write_archive_lines(lines, f"{scratch}/archives")
+    assert made.value == spark.read.text(f"{scratch}/archives").count() == 100
