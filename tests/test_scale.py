@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from gridtally.operators import averages as avg
 from gridtally.operators import messages as msg
+from gridtally.operators.exports import file_headers
 from gridtally.operators.history import BY_DATE, write_history
 from gridtally.operators.joins import join_dimension
+from gridtally.operators.series import header_neighbours
 from gridtally.plans import analysis
 from gridtally.sources.archive import write_archive_lines
-from gridtally.sources.tables import MESSAGE_SCHEMA, read_layouts, read_messages, spread_scan
+from gridtally.sources.tables import MESSAGE_SCHEMA, read_export_lines, read_layouts, read_messages, spread_scan
 
 
 def _plan(df) -> str:
@@ -101,3 +103,10 @@ def test_archive_lines_are_made_once(spark, scratch):
     lines = spark.range(100).select(F.lit("a").alias("archive"), F.lit(1).alias("_order"), F.timestamp_seconds("id").alias("timestamp"), value)
     write_archive_lines(lines, f"{scratch}/archives")
     assert made.value == spark.read.text(f"{scratch}/archives").count() == 100
+
+
+def test_data_lines_are_not_parsed_as_headers(spark, small_tables):
+    pairs = header_neighbours(file_headers(read_export_lines(spark, small_tables)))
+    filters = [step for step in pairs._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in step]
+    of_lines = [step for step in filters if "line_no" in step]
+    assert of_lines and not any("split" in step for step in of_lines)
