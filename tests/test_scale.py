@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from pathlib import Path
 
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from gridtally.operators.history import BY_DATE, write_history
 from gridtally.operators.joins import join_dimension
 from gridtally.operators.series import header_neighbours
 from gridtally.plans import analysis
-from gridtally.sources.archive import write_archive_lines
+from gridtally.sources.archive import read_archive_rows, read_archive_text, write_archive_lines
 from gridtally.sources.tables import MESSAGE_SCHEMA, read_export_lines, read_layouts, read_messages, spread_scan
 
 
@@ -110,3 +111,12 @@ def test_data_lines_are_not_parsed_as_headers(spark, small_tables):
     filters = [step for step in pairs._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in step]
     of_lines = [step for step in filters if "line_no" in step]
     assert of_lines and not any("split" in step for step in of_lines)
+
+
+def test_an_archive_line_is_split_once(spark, scratch):
+    Path(f"{scratch}/archive=a").mkdir()
+    Path(f"{scratch}/archive=a/part.txt").write_text("timestamp,1_Gen,1_Sub_1\n2024-01-01 00:00:00.000000,1.5,\n")
+    rows = read_archive_rows(read_archive_text(spark, scratch))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"split\(value#\d+, ,, -1\)", plan)) == 1
+    assert [row["values"] for row in rows.collect()] == [[1.5, None]]
