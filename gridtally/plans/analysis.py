@@ -14,13 +14,7 @@ from gridtally.plans.exports import ACCEPTED_METERS_SQL, SPLIT_BY_BUILDING_SQL
 from gridtally.plans.feed import CONFORM_READINGS_SQL, conformed
 from gridtally.plans.history import HISTORY_UPSERT_SQL, load_history
 from gridtally.session import work_path
-from gridtally.sources.tables import read_export_lines, read_layouts, read_messages
-
-
-def _stored(df: DataFrame, path: str) -> DataFrame:
-    """``df`` written once and read back, for jobs that go over it several times."""
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from gridtally.sources.tables import read_export_lines, read_layouts, read_messages, stored
 
 
 def _meter_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,9 +25,9 @@ def asof_neighbour_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Each main-meter reading beside the latest reading of every other building on its site."""
     root = work_path(spark, "neighbours")
     latest = reports.gen_readings(latest_per_slot(conformed(spark, folder)))
-    readings = _stored(latest.select("building_id", "timestamp", "gen"), f"{root}/readings")
+    readings = stored(latest.select("building_id", "timestamp", "gen"), f"{root}/readings")
     neighbours = series.header_neighbours(ex.file_headers(read_export_lines(spark, folder)))
-    return series.latest_of_neighbours(readings, _stored(neighbours, f"{root}/neighbours"))
+    return series.latest_of_neighbours(readings, stored(neighbours, f"{root}/neighbours"))
 
 
 def filled_series(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +38,7 @@ def filled_series(spark: SparkSession, folder: str) -> DataFrame:
 def load_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
     """When each meter's usual level changed most, and by how much."""
     off = series.deviations(_meter_values(spark, folder))
-    return series.level_shifts(_stored(off, work_path(spark, "level_shifts")))
+    return series.level_shifts(stored(off, work_path(spark, "level_shifts")))
 
 
 def main_from_sub_meters(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,7 +78,7 @@ def history_difference(spark: SparkSession, folder: str) -> DataFrame:
 def stored_daily_sketches(spark: SparkSession, folder: str) -> DataFrame:
     """Quantiles of each building's last seven days, answered from stored daily summaries."""
     summaries = reports.daily_sketches(main_meter_values(read_messages(spark, folder)))
-    return reports.range_quantiles(_stored(summaries, work_path(spark, "daily_sketches")))
+    return reports.range_quantiles(stored(summaries, work_path(spark, "daily_sketches")))
 
 
 ASOF_NEIGHBOUR_READINGS_SQL = f"""

@@ -14,7 +14,8 @@ from gridtally.operators.exports import file_headers
 from gridtally.operators.history import BY_DATE, write_history
 from gridtally.operators.joins import join_dimension
 from gridtally.operators.series import header_neighbours
-from gridtally.plans import analysis
+from gridtally.plans import analysis, history
+from gridtally.plans.feed import conformed
 from gridtally.sources.archive import read_archive_rows, read_archive_text, write_archive_lines
 from gridtally.sources.tables import MESSAGE_SCHEMA, read_export_lines, read_layouts, read_messages, spread_scan
 
@@ -120,3 +121,9 @@ def test_an_archive_line_is_split_once(spark, scratch):
     plan = rows._jdf.queryExecution().optimizedPlan().toString()
     assert len(re.findall(r"split\(value#\d+, ,, -1\)", plan)) == 1
     assert [row["values"] for row in rows.collect()] == [[1.5, None]]
+
+
+def test_the_wide_table_decodes_the_feed_once(spark, small_tables):
+    wide = history.history_wide_union(spark, small_tables)
+    assert "split(" not in _plan(wide)
+    assert wide.count() == conformed(spark, small_tables).count()
