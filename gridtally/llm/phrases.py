@@ -1,9 +1,10 @@
 """Phrase collocations: word sequences that occur together more often than their parts suggest.
 
-Each task counts word sequences in a trie over word numbers. Its upper levels are
-branches by word; below them lie hash containers of the remaining words, and a
-container that grows too large bursts into a branch. When the trie is full, whole
-subtrees leave it as runs, sorted and compact. A task merges its own runs, and Spark
+Each task counts word sequences in a trie over word numbers. Texts enter it as sorted
+arrays of paths. Frequent words have branches of their own; each branch keeps all other
+paths in a container, and when that grows too large, the words with many paths burst out
+of it into new branches. When the trie is full, whole subtrees leave it as runs, sorted
+and compact. A task merges its own runs, and Spark
 merges those of all tasks by the first two words of the phrase, which spreads even the
 phrases of a very frequent word. Only whole paths travel; shorter phrases are the sums of
 the paths that start with them.
@@ -14,7 +15,6 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +33,50 @@ ROWS_AT_ONCE = 200_000
 BURST_SIZE = 4_096
 
 
+Run = tuple[np.ndarray, np.ndarray]  # paths and their counts
+
+
+def merge_runs(runs: list[Run]) -> Run:
+    """One run of distinct paths in order, with the counts of equal paths added up."""
+    paths, counts = (np.concatenate(parts) for parts in zip(*runs))
+    if not len(counts):
+        return paths, counts
+    base = int(paths.max()) + 1
+    keys = paths[:, 0].astype(np.int64)  # one number for each path, in the order of the paths
+    for column in paths.T[1:]:
+        if (int(keys.max()) + 1) * base >= 2**63:
+            keys = np.unique(keys, return_inverse=True)[1]
+        keys = keys * base + column
+    order = np.argsort(keys)
+    starts = np.flatnonzero(np.diff(keys[order], prepend=-1))
+    return paths[order[starts]], np.add.reduceat(counts[order], starts)
+
+
+def by_word(paths: np.ndarray, at: int) -> Iterator[tuple[int, slice]]:
+    """Each word at a position of sorted paths, with the rows that have it there."""
+    starts = np.flatnonzero(np.diff(paths[:, at], prepend=-1))
+    ends = np.append(starts[1:], len(paths))
+    return zip(paths[starts, at].tolist(), map(slice, starts.tolist(), ends.tolist()))
+
+
 class Branch(dict):
-    """A trie level: the branch or container below each word."""
+    """A trie level: the branch below each word with many paths, and a container of all other paths."""
+
+    def __init__(self, limit: int):
+        super().__init__()
+        self.others: list[Run] = []
+        self.limit = limit  # paths in the container before it is searched for words with many
+
+    def held(self) -> int:
+        return sum(len(counts) for _, counts in self.others)
+
+    def size(self) -> int:
+        return self.held() + sum(below.size() for below in self.values())
+
+    def runs(self) -> Iterator[Run]:
+        yield from self.others
+        for below in self.values():
+            yield from below.runs()
 
 
 class PhraseTrie:
@@ -43,72 +85,50 @@ class PhraseTrie:
     def __init__(self, depth: int, burst_size: int = BURST_SIZE):
         self.depth = depth
         self.burst_size = burst_size
-        self.root = Branch()
-        self.sizes: Counter[int] = Counter()  # paths below each first word
+        self.root = Branch(burst_size)
 
     def add(self, path: tuple[int, ...], count: int) -> None:
-        branch, at = self.root, 1
-        below = branch.get(path[0])
-        while type(below) is Branch:
-            branch, at = below, at + 1
-            below = branch.get(path[at - 1])
-        if below is None:
-            below = branch[path[at - 1]] = {}
-        rest = path[at:]
-        seen = below.get(rest)
-        if seen is not None:
-            below[rest] = seen + count
-            return
-        below[rest] = count
-        self.sizes[path[0]] += 1
-        if len(below) > self.burst_size and len(rest) > 1:
-            branch[path[at - 1]] = self._burst(below)
-
-    @staticmethod
-    def _burst(container: dict[tuple[int, ...], int]) -> Branch:
-        branch = Branch()
-        for path, count in container.items():
-            branch.setdefault(path[0], {})[path[1:]] = count
-        return branch
-
-    def take(self, share: float) -> tuple[np.ndarray, np.ndarray]:
-        """Remove the largest subtrees, about ``share`` of all paths; returns their paths and counts."""
-        wanted = share * self.sizes.total()
-        found: list[list[tuple]] = [[] for _ in range(self.depth)]  # containers by depth, each with the words above it
-        for word, size in self.sizes.most_common():
+        self.add_run(np.array([path], np.int32), np.array([count], np.int64))
+
+    def add_run(self, paths: np.ndarray, counts: np.ndarray) -> None:
+        """Add sorted paths."""
+        self._put(self.root, paths, counts, 0)
+
+    def _put(self, branch: Branch, paths: np.ndarray, counts: np.ndarray, at: int) -> None:
+        if branch:
+            deeper = np.isin(paths[:, at], list(branch))
+            down, numbers = paths[deeper], counts[deeper]
+            for word, rows in by_word(down, at):
+                self._put(branch[word], down[rows], numbers[rows], at + 1)
+            paths, counts = paths[~deeper], counts[~deeper]
+        branch.others.append((paths.copy(), counts.copy()))  # a view would keep the whole run in memory
+        if at + 1 < self.depth and branch.held() > branch.limit:
+            self._burst(branch, at)
+
+    def _burst(self, branch: Branch, at: int) -> None:
+        """Give words with many paths in a container branches of their own."""
+        paths, counts = merge_runs(branch.others)
+        branch.others = []
+        branch.limit = max(self.burst_size, 2 * len(counts))
+        for word, rows in by_word(paths, at):
+            if rows.stop - rows.start > self.burst_size:
+                branch[word] = Branch(self.burst_size)
+        self._put(branch, paths, counts, at)
+
+    def take(self, share: float) -> Run:
+        """Remove the largest subtrees, about ``share`` of all paths; returns them as one run."""
+        sizes = Counter({word: below.size() for word, below in self.root.items()})
+        wanted = share * (sizes.total() + self.root.held())
+        found = [(np.zeros((0, self.depth), np.int32), np.zeros(0, np.int64))]
+        for word, size in sizes.most_common():
             if wanted <= 0:
                 break
             wanted -= size
-            self._gather((word,), self.root.pop(word), found)
-            del self.sizes[word]
-        paths, counts = [np.zeros((0, self.depth), np.int32)], [np.zeros(0, np.int64)]
-        for depth, containers in enumerate(found, 1):
-            if not containers:
-                continue
-            above, below = zip(*containers)
-            sizes = np.fromiter(map(len, below), np.int64, len(below))
-            rest = np.fromiter(chain.from_iterable(chain.from_iterable(below)), np.int32)
-            paths.append(
-                np.hstack([np.repeat(np.array(above, np.int32), sizes, axis=0), rest.reshape(sizes.sum(), self.depth - depth)])
-            )
-            counts.append(np.fromiter(chain.from_iterable(part.values() for part in below), np.int64, sizes.sum()))
-        return np.concatenate(paths), np.concatenate(counts)
-
-    def _gather(self, above: tuple[int, ...], below: dict, found: list[list[tuple]]) -> None:
-        if type(below) is Branch:
-            for word, deeper in below.items():
-                self._gather((*above, word), deeper, found)
-        else:
-            found[len(above) - 1].append((above, below))
-
-
-def merge_runs(runs: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """One run of distinct paths in order, with the counts of equal paths added up."""
-    paths, counts = (np.concatenate(parts) for parts in zip(*runs))
-    order = np.lexsort(paths.T[::-1])
-    paths = paths[order]
-    starts = np.flatnonzero(np.concatenate([[True], (paths[1:] != paths[:-1]).any(axis=1)])[: len(paths)])
-    return paths[starts], np.add.reduceat(counts[order], starts) if len(starts) else counts
+            found.extend(self.root.pop(word).runs())
+        if wanted > 0:
+            found.extend(self.root.others)
+            self.root.others, self.root.limit = [], self.burst_size
+        return merge_runs(found)
 
 
 class WordNumbers(dict):
@@ -141,7 +161,7 @@ class PhraseCounter:
         self.most_words = most_words
         self.numbers = WordNumbers()
         self.tries: dict[str, PhraseTrie] = {}
-        self.runs: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
+        self.runs: dict[str, list[Run]] = {}
 
     def add(self, langs: list[str], texts: list[str]) -> Iterator[pa.RecordBatch]:
         by_lang: dict[str, list[int]] = {}
@@ -152,12 +172,8 @@ class PhraseCounter:
             words.append(0)
         for lang, words in by_lang.items():
             trie = self.tries.setdefault(lang, PhraseTrie(self.longest))
-            words.extend([0] * self.longest)
-            for path, count in Counter(zip(*(words[k:] for k in range(self.longest)))).items():
-                if path[0]:
-                    end = path.index(0) if 0 in path else self.longest
-                    trie.add(path[:end] + (0,) * (self.longest - end), count)
-            if sum(t.sizes.total() for t in self.tries.values()) > self.most_paths:
+            trie.add_run(*merge_runs([self._paths(words)]))
+            if sum(t.root.size() for t in self.tries.values()) > self.most_paths:
                 self._spill(0.5)
         full = len(self.numbers) > self.most_words
         if self._sorted() > self.most_sorted:
@@ -166,6 +182,15 @@ class PhraseCounter:
         if full:
             yield from self.finish()
 
+    def _paths(self, words: list[int]) -> Run:
+        """The path that starts at each word, once for each occurrence."""
+        numbers = np.array(words + [0] * self.longest, np.int32)
+        paths = np.lib.stride_tricks.sliding_window_view(numbers, self.longest)
+        paths = paths[paths[:, 0] > 0]
+        for k in range(1, self.longest):
+            paths[:, k] *= paths[:, k - 1] > 0  # nothing follows the end of a piece
+        return paths, np.ones(len(paths), np.int64)
+
     def _sorted(self) -> int:
         return sum(len(counts) for runs in self.runs.values() for _, counts in runs)
 

@@ -11,6 +11,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -162,6 +163,19 @@ def test_large_containers_burst():
     assert sorted(map(tuple, found.tolist())) == paths and set(counts.tolist()) == {10} and not trie.root
 
 
+def test_rare_words_share_a_container():
+    trie = phrases.PhraseTrie(2, burst_size=100)
+    frequent = [(7, k) for k in range(1, 301)]
+    rare = [(k, 1) for k in range(8, 5_000)]
+    for _ in range(2):
+        trie.add_run(np.array(frequent + rare, np.int32), np.full(len(frequent + rare), 3))
+    assert list(trie.root) == [7] and len(trie.root.others) <= 2
+    found, counts = trie.take(0.05)
+    assert found.tolist() == [list(path) for path in frequent] and set(counts.tolist()) == {6}
+    found, counts = trie.take(1)
+    assert found.tolist() == [list(path) for path in rare] and set(counts.tolist()) == {6}
+
+
 @pytest.mark.parametrize("longest,covered", [(3, 50), (4, 90)])
 def test_collocations_against_all_phrases(spark, longest, covered):
     texts = phrase_texts(5)
